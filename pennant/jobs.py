@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import config
-from pennant.operators import boxscore, filters, joins, players, standings, weeks
+from pennant.functions import columns as C
+from pennant.operators import boxscore, filters, joins, players, quality, standings, subscribers, weeks
+from pennant.plans import render, report
+from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
+from pennant.sources.subscribers import conform_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
 
 Leagues = Sequence[int] | None
@@ -265,10 +269,8 @@ def dimension_join(spark: SparkSession, tables_dir: str, league_ids: Leagues = N
 
 def player_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display name of every player."""
-    from pennant.functions.columns import player_name as name
-
     p = read_table(spark, tables_dir, "player")
-    return p.select("player_id", name(F.col("first_name"), F.col("last_name")).alias("player_name"))
+    return p.select("player_id", C.player_name(F.col("first_name"), F.col("last_name")).alias("player_name"))
 
 
 def player_point_sums(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
@@ -373,3 +375,158 @@ def team_scoring(
     """Box score per team for the chosen week."""
     daily, weekly = _box_inputs(_tables(spark, tables_dir, league_ids), week)
     return boxscore.team_scoring(daily, weekly)
+
+
+# Data quality ------------------------------------------------------------------------------
+
+
+def team_daily_reconciliation(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Team-days whose daily score differs from the sum of the active players' points."""
+    t = _tables(spark, tables_dir, league_ids)
+    return quality.team_daily_reconciliation(t.team_score, t.player_score)
+
+
+def weekly_total_reconciliation(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Team-weeks whose weekly total row differs from the sum of the daily rows."""
+    t = _tables(spark, tables_dir, league_ids)
+    return quality.weekly_total_reconciliation(t.team_score, t.matchup)
+
+
+def schedule_check(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Per league-week schedule health."""
+    return quality.schedule_check(_tables(spark, tables_dir, league_ids).matchup)
+
+
+def unmatched_references(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Ids without a matching team, player or game row, with citing row counts."""
+    t = _tables(spark, tables_dir, league_ids)
+    return quality.unmatched_references(t.matchup, t.team, t.player, t.team_score, t.player_score)
+
+
+# Subscribers -------------------------------------------------------------------------------
+
+
+def active_subscribers(spark: SparkSession, tables_dir: str, is_test: bool = False) -> DataFrame:
+    """Subscriber rows that receive the recap."""
+    return subscribers.active_subscribers(read_table(spark, tables_dir, "email_list"), is_test)
+
+
+def recipient_list(spark: SparkSession, tables_dir: str, is_test: bool = False) -> DataFrame:
+    """The recipient string: active addresses sorted and joined with ';'."""
+    return subscribers.recipient_list(read_table(spark, tables_dir, "email_list"), is_test)
+
+
+def subscriber_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted subscriber rows of the submitted list (rejects are left for the quarantine)."""
+    raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/email_list.parquet")
+    accepted, _ = conform_subscribers(raw)
+    return accepted
+
+
+# Recap rendering ---------------------------------------------------------------------------
+
+
+def _week_data(spark: SparkSession, tables_dir: str, league_ids: Leagues, week: int | None):
+    t = _tables(spark, tables_dir, league_ids)
+    chosen = _report_weeks(t, week)
+    return weekly_data(t, chosen, season_chart(t, chosen))
+
+
+def weekly_bundle(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Per team of each league's current week: standings, box-score totals and performers."""
+    return bundle_rows(_week_data(spark, tables_dir, league_ids, week))
+
+
+def report_titles(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None) -> DataFrame:
+    """Subject and heading of each league's recap."""
+    t = _tables(spark, tables_dir, league_ids)
+    return render.report_titles(_report_weeks(t, week))
+
+
+def html_text_blocks(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Title block per league and 'home vs away' heading per game of the week."""
+    t = _tables(spark, tables_dir, league_ids)
+    chosen = _report_weeks(t, week)
+    blocks = render.html_text_blocks(render.report_titles(chosen), joins.week_matchups(t.matchup, t.team, chosen))
+    return blocks.select("league_id", "kind", "matchup_id", "html")
+
+
+def html_table(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Each league's luck chart as an HTML table."""
+    chart = luck_chart(spark, tables_dir, league_ids).withColumn("week_num", F.lit(0))
+    return render.luck_table(chart).select("league_id", "html")
+
+
+def performer_blocks(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Per team, the HTML block of its top hitters, top pitchers and worst player."""
+    data = _week_data(spark, tables_dir, league_ids, week)
+    return render.performer_blocks(data.top, data.worst).select("league_id", "team_id", "html")
+
+
+def player_line(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None) -> DataFrame:
+    """Text line 'Name (12.5 pts)' for every player of the week."""
+    weekly = player_weekly(spark, tables_dir, league_ids, week)
+    return weekly.select(
+        "league_id", "team_id", "player_id", "position", C.player_line(F.col("player_name"), F.col("point_total")).alias("line")
+    )
+
+
+def matchup_box_join(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Per game and side of the week, that team's box-score row."""
+    data = _week_data(spark, tables_dir, league_ids, week)
+    return render.matchup_box_join(data.games, data.scoring).drop("side_order")
+
+
+def matchup_performer_join(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Per game and side of the week, that team's performers."""
+    data = _week_data(spark, tables_dir, league_ids, week)
+    return render.matchup_performer_join(data.games, data.top, data.worst)
+
+
+def matchup_summary(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """One recap section per game of the week."""
+    data = _week_data(spark, tables_dir, league_ids, week)
+    blocks = render.performer_blocks(data.top, data.worst)
+    return render.matchup_summary(data.games, data.scoring, blocks)
+
+
+def report_document(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """The styled HTML page of each league's recap."""
+    return report.documents(_week_data(spark, tables_dir, league_ids, week))
+
+
+def weekly_report(
+    spark: SparkSession,
+    tables_dir: str,
+    league_ids: Leagues = None,
+    week: int | None = None,
+    sender: str = config.DEFAULT_SENDER,
+    is_test: bool = True,
+) -> DataFrame:
+    """The recap message of every league with a complete week, ready for the outbox."""
+    return report.weekly_reports(_tables(spark, tables_dir, league_ids), week, sender, is_test)
+
+
+def report_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    league_ids: Leagues = None,
+    sender: str = config.DEFAULT_SENDER,
+    is_test: bool = True,
+) -> DataFrame:
+    """Recap messages for every complete week of every league."""
+    return report.backfill_reports(_tables(spark, tables_dir, league_ids), sender, is_test)
