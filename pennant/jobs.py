@@ -16,6 +16,9 @@ from pennant.functions import columns as C
 from pennant.operators import boxscore, filters, joins, players, quality, standings, subscribers, weeks
 from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
+from pennant.session import materialize, new_run_folder
+from pennant.sources import jdbc, stored_queries
+from pennant.streaming import jobs as streams
 from pennant.sources.subscribers import conform_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
 
@@ -23,17 +26,7 @@ Leagues = Sequence[int] | None
 
 
 def _tables(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> Tables:
-    t = load_tables(spark, tables_dir)
-    if league_ids is None:
-        return t
-    return Tables(
-        team=t.team,
-        player=t.player,
-        matchup=weeks.restrict_leagues(t.matchup, league_ids),
-        team_score=weeks.restrict_leagues(t.team_score, league_ids),
-        player_score=weeks.restrict_leagues(t.player_score, league_ids),
-        email_list=t.email_list,
-    )
+    return load_tables(spark, tables_dir, league_ids=league_ids)
 
 
 def _report_weeks(t: Tables, week: int | None = None, min_days: int = config.MIN_DAYS) -> DataFrame:
@@ -428,7 +421,7 @@ def subscriber_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _week_data(spark: SparkSession, tables_dir: str, league_ids: Leagues, week: int | None):
     t = _tables(spark, tables_dir, league_ids)
-    chosen = _report_weeks(t, week)
+    chosen = materialize(_report_weeks(t, week))
     return weekly_data(t, chosen, season_chart(t, chosen))
 
 
@@ -530,3 +523,87 @@ def report_backfill(
 ) -> DataFrame:
     """Recap messages for every complete week of every league."""
     return report.backfill_reports(_tables(spark, tables_dir, league_ids), sender, is_test)
+
+
+# Sources -----------------------------------------------------------------------------------
+
+
+def jdbc_scan(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str | None = None,
+    num_partitions: int = 64,
+    properties: dict | None = None,
+) -> DataFrame:
+    """The player score table read with its declared schema.
+
+    With `url`, it is read from that database in parallel range splits; without, from the
+    stored copy `<tables_dir>/matchup_scoring_period_player.parquet`, split by Parquet blocks.
+    """
+    if url is not None:
+        return jdbc.jdbc_scan(spark, url, num_partitions=num_partitions, properties=properties)
+    return read_table(spark, tables_dir, "matchup_scoring_period_player")
+
+
+def named_query(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str = "week_matchups",
+    league_ids: Leagues = None,
+    week: int | None = None,
+) -> DataFrame:
+    """Run a stored query by name with bound league and week parameters."""
+    return stored_queries.run_named_query(spark, _tables(spark, tables_dir), name, league_ids, week)
+
+
+# Streams -----------------------------------------------------------------------------------
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source can watch: a folder as is, or a single file as a glob
+    that matches only that file."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _stream_run(spark: SparkSession, purpose: str, run_folder: str | None) -> tuple[str, str]:
+    run = run_folder or new_run_folder(spark, purpose)
+    return f"{run}/checkpoint", f"{run}/output"
+
+
+def stream_luck_standings(
+    spark: SparkSession, tables_dir: str, source: str | None = None, run_folder: str | None = None
+) -> DataFrame:
+    """Stream the team score rows through the standings job until all have arrived; return
+    the standings table it keeps."""
+    t = _tables(spark, tables_dir)
+    src = source or stream_path(spark, f"{tables_dir.rstrip('/')}/matchup_scoring_period_team.parquet")
+    checkpoint, output = _stream_run(spark, "stream_luck_standings", run_folder)
+    streams.start_luck_standings(spark, src, t.matchup, t.team, checkpoint, output).awaitTermination()
+    return streams.luck_standings(spark, output)
+
+
+def stream_current_week(
+    spark: SparkSession, tables_dir: str, source: str | None = None, run_folder: str | None = None
+) -> DataFrame:
+    """Stream the team score rows through the current-week job; return each league's week."""
+    t = _tables(spark, tables_dir)
+    src = source or stream_path(spark, f"{tables_dir.rstrip('/')}/matchup_scoring_period_team.parquet")
+    checkpoint, output = _stream_run(spark, "stream_current_week", run_folder)
+    streams.start_current_week(spark, src, t.matchup, checkpoint, output).awaitTermination()
+    return streams.current_week(spark, output)
+
+
+def live_team_week_points(
+    spark: SparkSession, tables_dir: str, source: str | None = None, run_folder: str | None = None
+) -> DataFrame:
+    """Stream the player score rows through the live points job; return points per team-week."""
+    t = _tables(spark, tables_dir)
+    src = source or stream_path(spark, f"{tables_dir.rstrip('/')}/matchup_scoring_period_player.parquet")
+    checkpoint, output = _stream_run(spark, "live_team_week_points", run_folder)
+    streams.start_live_team_week_points(spark, src, t.matchup, checkpoint, output).awaitTermination()
+    return streams.live_team_week_points(spark, output)

@@ -60,34 +60,37 @@ def ordinal_desc(
     within the bucket; every window covers either distinct values, buckets, or one bucket of
     at most `bucket_width` ids.
     """
-    bucket = F.floor(F.col(id_col) / F.lit(bucket_width))
-    keyed = df.withColumn("_b", bucket)
-    per_value = keyed.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.withColumn("_b", F.floor(F.col(id_col) / F.lit(bucket_width)))
+    per_bucket = keyed.groupBy(*group_cols, value_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows before each value: sum over the (small) per-bucket counts of larger values.
+    per_value = per_bucket.groupBy(*group_cols, value_col).agg(F.sum("_n").alias("_nv"))
     w_value = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc())
     per_value = per_value.select(
-        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
-        F.col(value_col).alias("_v"),
-        F.coalesce(F.sum("_n").over(w_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+        *group_cols,
+        value_col,
+        F.coalesce(F.sum("_nv").over(w_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_before_value"
         ),
     )
-    per_bucket = keyed.groupBy(*group_cols, value_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_bucket = Window.partitionBy(*group_cols, value_col).orderBy("_b")
-    per_bucket = per_bucket.select(
-        *[F.col(c).alias(f"_h_{c}") for c in group_cols],
-        F.col(value_col).alias("_w"),
-        F.col("_b").alias("_bb"),
+    offsets = per_bucket.select(
+        *group_cols,
+        value_col,
+        "_b",
         F.coalesce(F.sum("_n").over(w_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
             "_before_bucket"
         ),
+    ).join(per_value, [*group_cols, value_col], "inner")
+    offsets = offsets.select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        F.col(value_col).alias("_v"),
+        F.col("_b").alias("_bb"),
+        (F.col("_before_value") + F.col("_before_bucket")).alias("_before"),
     )
     within = F.row_number().over(Window.partitionBy(*group_cols, value_col, "_b").orderBy(F.col(id_col).asc()))
-    joined = keyed.join(
-        per_value, [F.col(c) == F.col(f"_g_{c}") for c in group_cols] + [F.col(value_col) == F.col("_v")]
-    ).join(
-        per_bucket,
-        [F.col(c) == F.col(f"_h_{c}") for c in group_cols]
-        + [F.col(value_col) == F.col("_w"), F.col("_b") == F.col("_bb")],
-    )
-    pos = (F.col("_before_value") + F.col("_before_bucket") + within).cast("int")
-    return joined.withColumn(out_col, pos).select(*df.columns, out_col)
+    cond = [F.col(c) == F.col(f"_g_{c}") for c in group_cols] + [
+        F.col(value_col) == F.col("_v"),
+        F.col("_b") == F.col("_bb"),
+    ]
+    joined = keyed.join(offsets, cond, "inner")
+    return joined.withColumn(out_col, (F.col("_before") + within).cast("int")).select(*df.columns, out_col)

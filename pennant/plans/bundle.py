@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pennant import config
 from pennant.functions import columns as C
 from pennant.operators import boxscore, joins, players, standings
+from pennant.session import materialize
 from pennant.sources.tables import Tables
 
 
@@ -34,20 +35,19 @@ class WeeklyData:
 
 def season_chart(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart over all weeks of the data, tagged with each league's reported week."""
-    chart = standings.luck_chart(standings.luck_standings(standings.weekly_outcomes(
-        standings.weekly_scoreboard(t.team_score, t.matchup, t.team)
-    )))
-    return chart.join(weeks.select("league_id", "week_num"), "league_id", "inner")
+    outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
+    chart = standings.luck_chart(standings.luck_standings(materialize(outcomes)))
+    return materialize(chart.join(weeks.select("league_id", "week_num"), "league_id", "inner"))
 
 
 def chart_through_weeks(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart of each (league_id, week_num) counting only weeks up to week_num."""
     outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
-    by_week = standings.luck_standings_by_week(outcomes).withColumnRenamed("through_week", "week_num")
+    by_week = standings.luck_standings_by_week(materialize(outcomes)).withColumnRenamed("through_week", "week_num")
     chosen = by_week.join(weeks.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi")
     named = chosen.join(t.team.select("team_id", "team_name"), "team_id", "inner")
     ordered = standings.ordinal_desc(named, ["league_id", "week_num"], "wins", "team_id", "standing")
-    return ordered.select(
+    chart = ordered.select(
         "league_id",
         "standing",
         "team_id",
@@ -57,12 +57,17 @@ def chart_through_weeks(t: Tables, weeks: DataFrame) -> DataFrame:
         F.col("luck_pts").alias("luck_points"),
         "week_num",
     )
+    return materialize(chart)
 
 
 def weekly_data(t: Tables, weeks: DataFrame, chart: DataFrame, k: int = config.TOP_K) -> WeeklyData:
-    """Build the week's datasets over one shared week table."""
-    weekly = players.player_weekly(t.player_score, t.matchup, t.team, t.player, weeks)
-    daily = boxscore.team_daily(t.team_score, t.matchup, t.team, weeks)
+    """Build the week's datasets over one shared week table (materialize it first).
+
+    Player totals and day rows each feed several outputs, so each is computed once into the
+    checkpoint folder.
+    """
+    weekly = materialize(players.player_weekly(t.player_score, t.matchup, t.team, t.player, weeks))
+    daily = materialize(boxscore.team_daily(t.team_score, t.matchup, t.team, weeks))
     return WeeklyData(
         weeks=weeks,
         chart=chart,

@@ -11,6 +11,7 @@ from pennant import config
 from pennant.operators import subscribers, weeks
 from pennant.plans import render
 from pennant.plans.bundle import WeeklyData, chart_through_weeks, season_chart, weekly_data
+from pennant.session import materialize
 from pennant.sources.tables import Tables
 
 OUTBOX_COLUMNS = ["league_id", "week_num", "subject", "sender", "recipients", "html"]
@@ -52,7 +53,7 @@ def weekly_reports(
 ) -> DataFrame:
     """One recap per league with a complete week (or for `week`), its luck chart counting all
     weeks of the data. Recipients are the test list unless `is_test` is False."""
-    chosen = weeks.report_weeks(t.team_score, t.matchup, None, week, min_days)
+    chosen = materialize(weeks.report_weeks(t.team_score, t.matchup, None, week, min_days))
     data = weekly_data(t, chosen, season_chart(t, chosen))
     return messages(data, t.email_list, sender, is_test)
 
@@ -69,6 +70,7 @@ def backfill_reports(
     chosen = weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
     if only_weeks is not None:
         chosen = chosen.where(F.col("week_num").isin([int(w) for w in only_weeks]))
+    chosen = materialize(chosen)
     data = weekly_data(t, chosen, chart_through_weeks(t, chosen))
     return messages(data, t.email_list, sender, is_test)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins from real sizes, merges small
 # shuffle partitions and splits skewed ones (one league holds a tenth of all rows).
@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove lineage checkpoints once their DataFrame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -44,3 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of `purpose`."""
     return f"{checkpoint_root(spark)}/pennant/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate feeds several outputs of a job: the plan below it runs once,
+    the later plans stay small, and a lost executor re-reads the stored copy instead of
+    recomputing the lineage.
+    """
+    return df.checkpoint(eager=True)

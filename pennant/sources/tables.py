@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,25 +22,49 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The six inputs of the recap."""
-
-    team: DataFrame
-    player: DataFrame
-    matchup: DataFrame
-    team_score: DataFrame
-    player_score: DataFrame
-    email_list: DataFrame
-
-
-def load_tables(spark: SparkSession, tables_dir: str, check: bool = True) -> Tables:
-    """Load all six tables from `tables_dir`, checking each against its declared schema."""
-    return Tables(
-        team=read_table(spark, tables_dir, "team", check),
-        player=read_table(spark, tables_dir, "player", check),
-        matchup=read_table(spark, tables_dir, "matchup", check),
-        team_score=read_table(spark, tables_dir, "matchup_scoring_period_team", check),
-        player_score=read_table(spark, tables_dir, "matchup_scoring_period_player", check),
-        email_list=read_table(spark, tables_dir, "email_list", check),
-    )
+    """The six inputs of the recap, each read (and checked) on first use.
+
+    Attributes: team, player, matchup, team_score, player_score, email_list. Reading lazily
+    keeps a query from touching tables it does not need. `restrict` narrows the league-keyed
+    tables to some leagues, a filter that reaches the Parquet scan.
+    """
+
+    _NAMES = {
+        "team": "team",
+        "player": "player",
+        "matchup": "matchup",
+        "team_score": "matchup_scoring_period_team",
+        "player_score": "matchup_scoring_period_player",
+        "email_list": "email_list",
+    }
+    _LEAGUE_KEYED = ("matchup", "team_score", "player_score")
+
+    def __init__(self, spark: SparkSession, tables_dir: str, check: bool = True, league_ids=None):
+        self._spark = spark
+        self._dir = tables_dir
+        self._check = check
+        self._league_ids = None if league_ids is None else [int(x) for x in league_ids]
+        self._loaded: dict[str, DataFrame] = {}
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        names = type(self)._NAMES
+        if attr not in names:
+            raise AttributeError(attr)
+        if attr not in self._loaded:
+            df = read_table(self._spark, self._dir, names[attr], self._check)
+            if self._league_ids is not None and attr in type(self)._LEAGUE_KEYED:
+                df = df.where(F.col("league_id").isin(self._league_ids))
+            self._loaded[attr] = df
+        return self._loaded[attr]
+
+    def restrict(self, league_ids) -> "Tables":
+        """The same tables limited to `league_ids` (None keeps all leagues)."""
+        if league_ids is None:
+            return self
+        return Tables(self._spark, self._dir, self._check, league_ids)
+
+
+def load_tables(spark: SparkSession, tables_dir: str, check: bool = True, league_ids=None) -> Tables:
+    """The six tables under `tables_dir`, each checked against its declared schema when read."""
+    return Tables(spark, tables_dir, check, league_ids)
