@@ -94,6 +94,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def committed_weeks(spark: SparkSession, outbox_path: str, candidates: Sequence[int]) -> list[int]:
+    """Weeks among `candidates` whose outbox partition carries a success marker."""
+    base = outbox_path.rstrip("/")
+    return [w for w in candidates if _fs_exists(spark, f"{base}/week_num={w}/_SUCCESS")]
+
+
 def run_backfill(
     spark: SparkSession,
     t: Tables,
@@ -105,12 +111,14 @@ def run_backfill(
 ) -> list[int]:
     """Fill the outbox with every complete week, one committed partition per week.
 
-    Each week is written as its own job into `week_num=<w>`; the job's success marker is the
-    progress record. With `resume`, weeks already committed are skipped, so a restart after a
-    stop finishes the missing weeks without writing any twice; without it every week is
-    rewritten (replaced, never appended). Returns the weeks written in this run.
+    The messages of all pending weeks are computed once into the checkpoint folder; each week
+    is then written from that copy as its own job into `week_num=<w>`, whose success marker is
+    the progress record. With `resume`, committed weeks are skipped, so a restart after a
+    stop computes and writes only the missing weeks; without it every week is rewritten
+    (replaced, never appended). Returns the weeks written in this run. The week list is
+    bounded by the calendar, not by the data.
     """
-    pending = [
+    all_weeks = [
         r["week_num"]
         for r in weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
         .select("week_num")
@@ -118,12 +126,13 @@ def run_backfill(
         .orderBy("week_num")
         .collect()
     ]
-    written = []
+    done = set(committed_weeks(spark, outbox_path, all_weeks)) if resume else set()
+    pending = [w for w in all_weeks if w not in done]
+    if not pending:
+        return []
+    reports = materialize(backfill_reports(t, sender, is_test, min_days, only_weeks=pending))
+    columns = [c for c in OUTBOX_COLUMNS if c != "week_num"]
     for week_num in pending:
         target = f"{outbox_path.rstrip('/')}/week_num={week_num}"
-        if resume and _fs_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        reports = backfill_reports(t, sender, is_test, min_days, only_weeks=[week_num])
-        reports.select(*[c for c in OUTBOX_COLUMNS if c != "week_num"]).write.mode("overwrite").parquet(target)
-        written.append(week_num)
-    return written
+        reports.where(F.col("week_num") == week_num).select(*columns).write.mode("overwrite").parquet(target)
+    return pending
