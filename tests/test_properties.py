@@ -45,24 +45,34 @@ def test_one_league_alone_equals_its_share_of_all(spark, medium_dir):
     assert sorted(spark_rows(alone)) == sorted(spark_rows(share)) and alone.count() > 0
 
 
-def test_wins_equal_losses_where_every_team_has_one_weekly_row(spark, odd_dir):
-    keys = ["league_id", "week_num"]
-    single = (
-        jobs.weekly_scoreboard(spark, odd_dir)
-        .groupBy(*keys, "team_id").count()
-        .groupBy(*keys).agg(F.max("count").alias("most"))
-        .where(F.col("most") == 1)
-    )
-    clean = jobs.schedule_check(spark, odd_dir).where(F.col("n_double_booked") == 0).select(*keys)
+def test_wins_equal_losses_on_a_clean_schedule(spark, scratch):
+    import random
+
+    from tests.builders import weekly, write_tables
+
+    rnd = random.Random(7)
+    team, matchup, scores = [], [], []
+    for league, n in ((1, 8), (2, 7), (3, 10)):
+        ids = [league * 100 + i for i in range(n)]
+        team += [(t, f"T{t}") for t in ids]
+        for week in range(1, 5):
+            order = ids[:]
+            rnd.shuffle(order)
+            for g in range(0, n, 2):
+                home, away = order[g], order[g + 1] if g + 1 < n else None
+                game = week * 100 + g
+                matchup.append((league, game, week, home, away))
+                for side in (home, away):
+                    if side is not None:
+                        scores.append(weekly(league, game, side, rnd.choice([None, 50, 60, 60.5, 70, 80])))
+    folder = write_tables(spark, scratch, team=team, matchup=matchup, team_score=scores)
     out = (
-        jobs.weekly_outcomes(spark, odd_dir)
-        .join(single, keys, "left_semi")
-        .join(clean, keys, "left_semi")
-        .groupBy(*keys)
+        jobs.weekly_outcomes(spark, folder)
+        .groupBy("league_id", "week_num")
         .agg(F.sum("wins").alias("w"), F.sum("losses").alias("l"), F.sum("ties").alias("t"))
         .collect()
     )
-    assert out
+    assert len(out) == 12
     assert all(r.w == r.l and r.t % 2 == 0 for r in out)
 
 
