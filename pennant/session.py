@@ -55,4 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     the later plans stay small, and a lost executor re-reads the stored copy instead of
     recomputing the lineage.
     """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -26,7 +26,7 @@ def spark() -> SparkSession:
     conf = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"}
     session = get_session("local[4]", "pennant-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pennant-tests-"))
     yield session
     session.stop()
