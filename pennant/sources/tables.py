@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from pennant import schemas
 
 
+# Stored files already checked in this process: (path, modification time) -> True.
+_CHECKED: dict[tuple[str, int], bool] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hadoop_path).getModificationTime())
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read table `name` (`<tables_dir>/<name>.parquet`) as its declared schema.
 
-    The stored schema is checked against the declaration, then the declared columns are
-    projected and cast in declared order. The projection is lazy, so a query that needs two
-    columns still reads only those two from Parquet.
+    The stored schema is checked against the declaration once per file version (inferring
+    it runs a small job); later reads use the declared schema directly. The declared columns
+    are projected and cast in declared order; the projection is lazy, so a query that needs
+    two columns still reads only those two from Parquet.
     """
     declared = schemas.TABLES[name]
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if check:
-        schemas.check_schema(df.schema, declared, name)
+        key = (path, _modified(spark, path))
+        if key not in _CHECKED:
+            schemas.check_schema(spark.read.parquet(path).schema, declared, name)
+            _CHECKED[key] = True
+    df = spark.read.schema(declared).parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
