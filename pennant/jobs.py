@@ -195,6 +195,16 @@ def record_string(spark: SparkSession, tables_dir: str, league_ids: Leagues = No
     return chart.select("league_id", "team_id", "actual_record", "adjusted_record")
 
 
+def weekly_high_low(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Highest and lowest weekly score of each league-week with their teams."""
+    return standings.weekly_high_low(_scoreboard(_tables(spark, tables_dir, league_ids)))
+
+
+def head_to_head_records(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Season record of each team against each opponent it played."""
+    return standings.head_to_head_records(_outcomes(_tables(spark, tables_dir, league_ids)))
+
+
 def luck_chart(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Standings as shown in the recap, in standing order."""
     return standings.luck_chart(luck_standings(spark, tables_dir, league_ids))
@@ -450,8 +460,7 @@ def html_text_blocks(
 
 def html_table(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Each league's luck chart as an HTML table."""
-    chart = luck_chart(spark, tables_dir, league_ids).withColumn("week_num", F.lit(0))
-    return render.luck_table(chart).select("league_id", "html")
+    return render.luck_table(luck_chart(spark, tables_dir, league_ids), ("league_id",))
 
 
 def performer_blocks(

@@ -141,6 +141,7 @@ def weekly_outcomes(scoreboard: DataFrame) -> DataFrame:
         down.alias("luck_losses"),
         even.alias("luck_ties"),
         "points",
+        "opponent_team_id",
         "opponent_points",
         "median_points",
         "distance_from_median",
@@ -222,3 +223,34 @@ def luck_chart(standings: DataFrame) -> DataFrame:
         C.record(F.col("luck_wins"), F.col("luck_losses"), F.col("luck_ties")).alias("adjusted_record"),
         F.col("luck_pts").alias("luck_points"),
     )
+
+
+def weekly_high_low(scoreboard: DataFrame) -> DataFrame:
+    """Per (league_id, week_num): the highest and lowest weekly score and their teams, for
+    recap headlines. NULL scores are ignored; ties go to the lower team_id."""
+    scored = scoreboard.where(F.col("points").isNotNull())
+    top = F.max(F.struct(F.col("points"), (-F.col("team_id")).alias("neg_id"), F.col("team_name")))
+    bottom = F.min(F.struct(F.col("points"), F.col("team_id"), F.col("team_name")))
+    return scored.groupBy("league_id", "week_num").agg(top.alias("_hi"), bottom.alias("_lo")).select(
+        "league_id",
+        "week_num",
+        (-F.col("_hi.neg_id")).alias("high_team_id"),
+        F.col("_hi.team_name").alias("high_team_name"),
+        F.col("_hi.points").alias("high_points"),
+        F.col("_lo.team_id").alias("low_team_id"),
+        F.col("_lo.team_name").alias("low_team_name"),
+        F.col("_lo.points").alias("low_points"),
+    )
+
+
+def head_to_head_records(outcomes: DataFrame) -> DataFrame:
+    """Season record of each team against each opponent it has played: games, wins, losses,
+    ties and points for and against. Only pairs that met appear."""
+    return outcomes.groupBy("league_id", "team_id", "opponent_team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("wins").cast("bigint").alias("wins"),
+        F.sum("losses").cast("bigint").alias("losses"),
+        F.sum("ties").cast("bigint").alias("ties"),
+        F.sum("points").cast("decimal(22,2)").alias("points_for"),
+        F.sum("opponent_points").cast("decimal(22,2)").alias("points_against"),
+    )

@@ -87,11 +87,10 @@ def html_text_blocks(titles: DataFrame, week_games: DataFrame) -> DataFrame:
     return title_rows.unionByName(game_rows)
 
 
-def luck_table(chart: DataFrame) -> DataFrame:
-    """The luck chart of each (league_id, week_num) as an HTML table in standing order."""
+def luck_table(chart: DataFrame, keys: tuple[str, ...] = ("league_id", "week_num")) -> DataFrame:
+    """The luck chart of each group of `keys` as an HTML table in standing order."""
     rows = chart.select(
-        "league_id",
-        "week_num",
+        *keys,
         "standing",
         H.cells(
             "td",
@@ -103,12 +102,9 @@ def luck_table(chart: DataFrame) -> DataFrame:
             ],
         ).alias("row_html"),
     )
-    body = H.ordered_fold(
-        rows, ["league_id", "week_num"], "standing", "row_html", "_body", chunk_width=config.FOLD_CHUNK
-    )
+    body = H.ordered_fold(rows, list(keys), "standing", "row_html", "_body", chunk_width=config.FOLD_CHUNK)
     return body.select(
-        "league_id",
-        "week_num",
+        *keys,
         F.concat(F.lit("<table>" + LUCK_HEADER), F.col("_body"), F.lit("</table>")).alias("html"),
     )
 
