@@ -616,3 +616,34 @@ def live_team_week_points(
     checkpoint, output = _stream_run(spark, "live_team_week_points", run_folder)
     streams.start_live_team_week_points(spark, src, t.matchup, checkpoint, output).awaitTermination()
     return streams.live_team_week_points(spark, output)
+
+
+# Display and outbox ------------------------------------------------------------------------
+
+
+def display_projection(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """The luck chart as the recap shows it: display labels, ids dropped, standing for order."""
+    return render.luck_chart_display(luck_chart(spark, tables_dir, league_ids))
+
+
+def box_score_display(
+    spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
+) -> DataFrame:
+    """Box scores of the chosen week under their display labels."""
+    return render.box_score_display(team_scoring(spark, tables_dir, league_ids, week))
+
+
+def report_outbox(
+    spark: SparkSession,
+    tables_dir: str,
+    outbox: str | None = None,
+    league_ids: Leagues = None,
+    week: int | None = None,
+    sender: str = config.DEFAULT_SENDER,
+) -> DataFrame:
+    """Write the week's recap messages to the outbox (partitioned by week_num, replacing only
+    the weeks written) and return the outbox as stored. Without `outbox`, a fresh folder under
+    the checkpoint root is used."""
+    target = outbox or new_run_folder(spark, "report_outbox")
+    report.write_outbox(weekly_report(spark, tables_dir, league_ids, week, sender), target)
+    return spark.read.parquet(target).select(*report.OUTBOX_COLUMNS)

@@ -322,3 +322,29 @@ def report_document(titles: DataFrame, tables: DataFrame, summaries: DataFrame)
         F.lit("</body></html>"),
     )
     return page.select("league_id", "week_num", html.alias("html"))
+
+
+def luck_chart_display(chart: DataFrame) -> DataFrame:
+    """The luck chart under its display labels; ids dropped, standing kept for the order."""
+    return chart.select(
+        "league_id",
+        "standing",
+        F.col("team_name").alias("Team Name"),
+        F.col("actual_record").alias("Actual Record"),
+        F.col("adjusted_record").alias("Adjusted Record"),
+        F.col("luck_points").alias("Luck Points"),
+    )
+
+
+def box_score_display(scoring: DataFrame, days: int = config.DAY_COLUMNS) -> DataFrame:
+    """Box scores under their display labels: Team Name, Day 1 .. Day <days>, Total, Offense,
+    Pitching. Days beyond the longest week present are NULL."""
+    return scoring.select(
+        "league_id",
+        "week_num",
+        F.col("team_name").alias("Team Name"),
+        *[F.get(F.col("day_points"), i).alias(f"Day {i + 1}") for i in range(days)],
+        F.col("total").alias("Total"),
+        F.col("offense").alias("Offense"),
+        F.col("pitching").alias("Pitching"),
+    )

@@ -96,3 +96,17 @@ def test_backfill_chart_counts_weeks_up_to_its_own(spark, small_dir):
     final = by_week.join(last, ["league_id"]).where(F.col("through_week") == F.col("w")).drop("through_week", "w")
     season = jobs.luck_standings(spark, small_dir).drop("team_name")
     assert sorted(final.select(*season.columns).collect()) == sorted(season.collect())
+
+
+def test_outbox_round_trip(spark, scratch, small_dir):
+    stored = jobs.report_outbox(spark, small_dir, outbox=os.path.join(scratch, "box"))
+    built = jobs.weekly_report(spark, small_dir)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, built.select(*stored.columns).collect()))
+
+
+def test_display_labels(spark, small_dir):
+    shown = jobs.display_projection(spark, small_dir)
+    assert shown.columns == ["league_id", "standing", "Team Name", "Actual Record", "Adjusted Record", "Luck Points"]
+    box = jobs.box_score_display(spark, small_dir)
+    assert box.columns[2:4] == ["Team Name", "Day 1"] and box.columns[-3:] == ["Total", "Offense", "Pitching"]
+    assert box.count() == jobs.team_scoring(spark, small_dir).count()
