@@ -173,6 +173,11 @@ def luck_standings(spark: SparkSession, tables_dir: str, league_ids: Leagues = N
     return standings.luck_standings(_outcomes(_tables(spark, tables_dir, league_ids)))
 
 
+def _season_standings(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    # One row per team, read twice by the ordering: computed once into the checkpoint folder.
+    return materialize(luck_standings(spark, tables_dir, league_ids))
+
+
 def season_records(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Season flag sums, luck points and outcome rows counted per team."""
     return standings.season_records(_outcomes(_tables(spark, tables_dir, league_ids)))
@@ -185,13 +190,13 @@ def luck_standings_by_week(spark: SparkSession, tables_dir: str, league_ids: Lea
 
 def standings_order(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Place of each team within its league by wins."""
-    ordered = standings.standings_order(luck_standings(spark, tables_dir, league_ids))
+    ordered = standings.standings_order(_season_standings(spark, tables_dir, league_ids))
     return ordered.select("league_id", "team_id", "wins", "standing")
 
 
 def record_string(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Actual and adjusted records as W-L-T text."""
-    chart = standings.luck_chart(luck_standings(spark, tables_dir, league_ids))
+    chart = standings.luck_chart(_season_standings(spark, tables_dir, league_ids))
     return chart.select("league_id", "team_id", "actual_record", "adjusted_record")
 
 
@@ -207,7 +212,7 @@ def head_to_head_records(spark: SparkSession, tables_dir: str, league_ids: Leagu
 
 def luck_chart(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Standings as shown in the recap, in standing order."""
-    return standings.luck_chart(luck_standings(spark, tables_dir, league_ids))
+    return standings.luck_chart(_season_standings(spark, tables_dir, league_ids))
 
 
 # Schedule ----------------------------------------------------------------------------------
