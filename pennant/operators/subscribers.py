@@ -15,6 +15,11 @@ def active_subscribers(email_list: DataFrame, is_test: bool = False) -> DataFram
     return email_list.where(keep)
 
 
+def _partition_count(df: DataFrame, fallback: int = 200) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(fallback))
+    return int(setting) if str(setting).isdigit() else fallback
+
+
 def recipient_list(email_list: DataFrame, is_test: bool = False, chunks: int | None = None) -> DataFrame:
     """One row, recipients: the active addresses sorted by code point and joined with ';'
     ('' when there are none). NULL addresses are skipped; others are used as stored.
@@ -24,7 +29,7 @@ def recipient_list(email_list: DataFrame, is_test: bool = False, chunks: int | N
     step, so no task sorts the whole list.
     """
     emails = active_subscribers(email_list, is_test).where(F.col("email").isNotNull()).select("email")
-    n = chunks or int(email_list.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = chunks or _partition_count(email_list)
     runs = (
         emails.repartitionByRange(n, "email")
         .withColumn("_run", F.spark_partition_id())

@@ -94,8 +94,6 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     if isinstance(declared, T.DecimalType) and isinstance(stored, T.DecimalType):
         # Same scale and no more integer digits than declared: the cast is exact.
         return stored.scale == declared.scale and stored.precision <= declared.precision
-    if isinstance(declared, T.TimestampNTZType) and isinstance(stored, T.TimestampType):
-        return False
     return False
 
 
