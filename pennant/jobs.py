@@ -210,6 +210,11 @@ def head_to_head_records(spark: SparkSession, tables_dir: str, league_ids: Leagu
     return standings.head_to_head_records(_outcomes(_tables(spark, tables_dir, league_ids)))
 
 
+def win_streaks(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Current and longest win and loss streaks per team."""
+    return standings.win_streaks(_outcomes(_tables(spark, tables_dir, league_ids)))
+
+
 def luck_chart(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Standings as shown in the recap, in standing order."""
     return standings.luck_chart(_season_standings(spark, tables_dir, league_ids))

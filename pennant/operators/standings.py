@@ -254,3 +254,37 @@ def head_to_head_records(outcomes: DataFrame) -> DataFrame:
         F.sum("points").cast("decimal(22,2)").alias("points_for"),
         F.sum("opponent_points").cast("decimal(22,2)").alias("points_against"),
     )
+
+
+def win_streaks(outcomes: DataFrame) -> DataFrame:
+    """Current and longest streaks per team from its weekly results.
+
+    A team-week is a win ('W') when its wins outnumber its losses, a loss ('L') for the
+    reverse, else a tie ('T'). Consecutive weeks with outcome rows and the same result form a
+    streak (weeks without outcome rows are skipped). Columns: league_id, team_id,
+    current_result, current_length, longest_win_streak, longest_loss_streak. Every window
+    covers one team's weeks.
+    """
+    weekly = outcomes.groupBy("league_id", "team_id", "week_num").agg(
+        F.sum("wins").alias("_w"), F.sum("losses").alias("_l")
+    )
+    result = F.when(F.col("_w") > F.col("_l"), "W").when(F.col("_l") > F.col("_w"), "L").otherwise("T")
+    team = Window.partitionBy("league_id", "team_id")
+    by_week = team.orderBy("week_num")
+    by_result = Window.partitionBy("league_id", "team_id", "result").orderBy("week_num")
+    islands = weekly.withColumn("result", result).withColumn(
+        "_island", F.row_number().over(by_week) - F.row_number().over(by_result)
+    )
+    runs = islands.groupBy("league_id", "team_id", "result", "_island").agg(
+        F.count(F.lit(1)).alias("length"), F.max("week_num").alias("last_week")
+    )
+    return runs.groupBy("league_id", "team_id").agg(
+        F.max_by("result", "last_week").alias("current_result"),
+        F.max_by("length", "last_week").cast("bigint").alias("current_length"),
+        F.coalesce(F.max(F.when(F.col("result") == "W", F.col("length"))), F.lit(0)).cast("bigint").alias(
+            "longest_win_streak"
+        ),
+        F.coalesce(F.max(F.when(F.col("result") == "L", F.col("length"))), F.lit(0)).cast("bigint").alias(
+            "longest_loss_streak"
+        ),
+    )

@@ -171,3 +171,17 @@ def test_subscriber_conform_defaults_and_rejects(spark):
     explicit = spark.createDataFrame([("a@example.com", None, None)], "email string, is_active int, is_test_email int")
     kept = conform_subscribers(explicit)[0].collect()[0]
     assert kept.is_active is None and kept.is_test_email is None
+
+
+def test_win_streaks(spark, scratch):
+    # A's results by week: W W L T L L
+    a_scores = [100, 100, 10, 50, 10, 10]
+    matchup = [(1, w * 10, w, A, B) for w in range(1, 7)]
+    scores = []
+    for w, pa in enumerate(a_scores, start=1):
+        scores += [weekly(1, w * 10, A, pa), weekly(1, w * 10, B, 50)]
+    folder = write_tables(spark, scratch, team=teams("A", "B"), matchup=matchup, team_score=scores)
+    rows = {r.team_id: r for r in jobs.win_streaks(spark, folder).collect()}
+    a, b = rows[A], rows[B]
+    assert (a.current_result, a.current_length, a.longest_win_streak, a.longest_loss_streak) == ("L", 2, 2, 2)
+    assert (b.current_result, b.current_length, b.longest_win_streak, b.longest_loss_streak) == ("W", 2, 2, 2)
