@@ -298,6 +298,12 @@ def season_player_totals(spark: SparkSession, tables_dir: str, league_ids: Leagu
     return players.season_player_totals(t.player_score, t.matchup)
 
 
+def bench_points(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Active, bench and injured-list points per team-week."""
+    t = _tables(spark, tables_dir, league_ids)
+    return players.bench_points(t.player_score, t.matchup)
+
+
 def two_way_players(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
     """Players in both a hitting and a pitching slot for one team in one week."""
     return players.two_way_players(player_point_sums(spark, tables_dir, league_ids))

@@ -147,3 +147,21 @@ def two_way_players(point_sums: DataFrame) -> DataFrame:
         .where((F.col("_h") > 0) & (F.col("_p") > 0))
         .drop("_h", "_p")
     )
+
+
+def bench_points(player_score: DataFrame, matchup: DataFrame) -> DataFrame:
+    """Per (league_id, week_num, team_id): points scored in scoring slots, on the bench and on
+    the injured list by daily player rows, for 'points left on the bench' notes. Each sum is
+    NULL when the team-week has no non-NULL points there."""
+    slot = F.col("lineup_slot_id")
+    bench, injured = config.INACTIVE_SLOTS
+    rows = (
+        player_score.where(F.col("agg_type") == config.DAILY)
+        .select("league_id", "matchup_id", "team_id", "lineup_slot_id", "points")
+        .join(games(matchup).select("league_id", "matchup_id", "week_num"), ["league_id", "matchup_id"], "inner")
+    )
+    return rows.groupBy("league_id", "week_num", "team_id").agg(
+        F.sum(F.when(C.is_active_slot(slot), F.col("points"))).cast(TOTAL).alias("active_points"),
+        F.sum(F.when(slot == bench, F.col("points"))).cast(TOTAL).alias("bench_points"),
+        F.sum(F.when(slot == injured, F.col("points"))).cast(TOTAL).alias("injured_points"),
+    )

@@ -84,3 +84,27 @@ def test_live_points_equal_batch_sums(spark, odd_dir, scratch):
 def test_entry_streams_read_the_table_file(spark, small_dir, scratch):
     got = jobs.stream_current_week(spark, small_dir, run_folder=os.path.join(scratch, "run"))
     _same(got, jobs.current_week(spark, small_dir))
+
+
+def test_live_points_restart(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from pennant.sources.tables import load_tables
+    from pennant.streaming import jobs as streams
+
+    paths = _split_into_files(f"{odd_dir}/matchup_scoring_period_player.parquet", os.path.join(scratch, "staging"), 3)
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    t = load_tables(spark, odd_dir)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    os.link(paths[0], os.path.join(src, os.path.basename(paths[0])))
+    streams.start_live_team_week_points(spark, src, t.matchup, ck, out).awaitTermination()
+    for p in paths[1:]:
+        os.link(p, os.path.join(src, os.path.basename(p)))
+    streams.start_live_team_week_points(spark, src, t.matchup, ck, out).awaitTermination()
+    batch = (
+        jobs.player_point_sums(spark, odd_dir)
+        .groupBy("league_id", "team_id", "week_num")
+        .agg(F.sum("point_total").cast("decimal(22,2)").alias("points"))
+    )
+    _same(streams.live_team_week_points(spark, out).select(*batch.columns), batch)
