@@ -85,3 +85,7 @@ def test_plan_has_no_python_and_is_compiled(spark, small_dir, name):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in final or "*(" in final
+    if name != "recipient_list":
+        # no window or aggregate gathers all rows into one partition; the recipient string's
+        # last step joins one text per range and is the only single-partition step
+        assert "SinglePartition" not in final
