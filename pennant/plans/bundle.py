@@ -32,6 +32,21 @@ class WeeklyData:
     scoring: DataFrame
     games: DataFrame
 
+    def for_weeks(self, week_nums) -> "WeeklyData":
+        """The same datasets limited to some week numbers."""
+        wanted = [int(w) for w in week_nums]
+        keep = F.col("week_num").isin(wanted)
+        return WeeklyData(
+            weeks=self.weeks.where(keep),
+            chart=self.chart.where(keep),
+            weekly=self.weekly.where(keep),
+            top=self.top.where(keep),
+            worst=self.worst.where(keep),
+            daily=self.daily.where(keep),
+            scoring=self.scoring.where(keep),
+            games=self.games.where(F.col("matchup_period_id").isin(wanted)),
+        )
+
 
 def season_chart(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart over all weeks of the data, tagged with each league's reported week."""

@@ -95,9 +95,10 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_weeks(spark: SparkSession, outbox_path: str, candidates: Sequence[int]) -> list[int]:
-    """Weeks among `candidates` whose outbox partition carries a success marker."""
+    """Weeks among `candidates` that already have an outbox partition. A partition folder is
+    moved into place only when the job writing it commits, so its presence is the record."""
     base = outbox_path.rstrip("/")
-    return [w for w in candidates if _fs_exists(spark, f"{base}/week_num={w}/_SUCCESS")]
+    return [w for w in candidates if _fs_exists(spark, f"{base}/week_num={w}")]
 
 
 def run_backfill(
@@ -108,13 +109,15 @@ def run_backfill(
     is_test: bool = True,
     resume: bool = True,
     min_days: int = config.MIN_DAYS,
+    weeks_per_job: int = 8,
 ) -> list[int]:
-    """Fill the outbox with every complete week, one committed partition per week.
+    """Fill the outbox with every complete week, one partition per week.
 
-    The messages of all pending weeks are computed once into the checkpoint folder; each week
-    is then written from that copy as its own job into `week_num=<w>`, whose success marker is
-    the progress record. With `resume`, committed weeks are skipped, so a restart after a
-    stop computes and writes only the missing weeks; without it every week is rewritten
+    The inputs shared by all weeks (week table, standings through each week, player totals,
+    day rows) are computed once into the checkpoint folder. Messages are then rendered and
+    written `weeks_per_job` weeks at a time, each job replacing just its weeks' partitions.
+    With `resume`, weeks already in the outbox are skipped, so a restart after a stop writes
+    only the missing weeks and never a week twice; without it every week is rewritten
     (replaced, never appended). Returns the weeks written in this run. The week list is
     bounded by the calendar, not by the data.
     """
@@ -130,9 +133,11 @@ def run_backfill(
     pending = [w for w in all_weeks if w not in done]
     if not pending:
         return []
-    reports = materialize(backfill_reports(t, sender, is_test, min_days, only_weeks=pending))
-    columns = [c for c in OUTBOX_COLUMNS if c != "week_num"]
-    for week_num in pending:
-        target = f"{outbox_path.rstrip('/')}/week_num={week_num}"
-        reports.where(F.col("week_num") == week_num).select(*columns).write.mode("overwrite").parquet(target)
+    chosen = weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
+    chosen = materialize(chosen.where(F.col("week_num").isin(pending)))
+    data = weekly_data(t, chosen, chart_through_weeks(t, chosen))
+    step = max(1, int(weeks_per_job))
+    for start in range(0, len(pending), step):
+        part = pending[start : start + step]
+        write_outbox(messages(data.for_weeks(part), t.email_list, sender, is_test), outbox_path)
     return pending
