@@ -524,7 +524,7 @@ def report_document(
     spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
 ) -> DataFrame:
     """The styled HTML page of each league's recap."""
-    return report.documents(_week_data(spark, tables_dir, league_ids, week))
+    return report.documents(_week_data(spark, tables_dir, league_ids, week)).select("league_id", "week_num", "html")
 
 
 def weekly_report(

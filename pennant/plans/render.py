@@ -304,7 +304,7 @@ def matchup_summary(week_games: DataFrame, scoring: DataFrame, blocks: DataFrame
 def report_document(titles: DataFrame, tables: DataFrame, summaries: DataFrame) -> DataFrame:
     """A styled HTML page per reported (league_id, week_num): title, greeting, introduction,
     luck chart, then one section per game in matchup_id order. Columns: league_id,
-    week_num, html."""
+    week_num, subject, html."""
     games_html = H.ordered_fold(
         summaries, ["league_id", "week_num"], "matchup_id", "html", "_games", chunk_width=config.FOLD_CHUNK
     )
@@ -321,7 +321,7 @@ def report_document(titles: DataFrame, tables: DataFrame, summaries: DataFrame)
         F.coalesce(F.col("_games"), F.lit("")),
         F.lit("</body></html>"),
     )
-    return page.select("league_id", "week_num", html.alias("html"))
+    return page.select("league_id", "week_num", "subject", html.alias("html"))
 
 
 def luck_chart_display(chart: DataFrame) -> DataFrame:

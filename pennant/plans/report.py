@@ -33,8 +33,7 @@ def documents(data: WeeklyData) -> DataFrame:
 
 def messages(data: WeeklyData, email_list: DataFrame, sender: str, is_test: bool) -> DataFrame:
     """Outbox rows: league_id, week_num, subject, sender, recipients, html."""
-    titles = render.report_titles(data.weeks).select("league_id", "week_num", "subject")
-    return documents(data).join(titles, ["league_id", "week_num"], "inner").select(
+    return documents(data).select(
         "league_id",
         "week_num",
         "subject",
