@@ -38,3 +38,17 @@ def test_writer_refuses_rule_breaking_rows(spark, scratch):
     )
     with pytest.raises(Exception, match="subscriber rule"):
         enforce_subscriber_rules(bad).write.parquet(os.path.join(scratch, "never"))
+
+
+def test_cli_stream_once(spark, small_dir, scratch):
+    import shutil
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    shutil.copy(f"{small_dir}/matchup_scoring_period_team.parquet", os.path.join(src, "part-0.parquet"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    main(["stream", "--tables", small_dir, "--source", src, "--output", out, "--checkpoint", ck, "--once", "current-week"])
+    from pennant import jobs
+    from pennant.streaming.jobs import current_week
+
+    assert sorted(current_week(spark, out).collect()) == sorted(jobs.current_week(spark, small_dir).collect())
