@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennant.operators.skew import salted_join
 from pennant.operators.weeks import games
 
 
@@ -46,7 +47,8 @@ def home_away_join(matchup: DataFrame, team: DataFrame) -> DataFrame:
 
 def week_matchups(matchup: DataFrame, team: DataFrame, weeks: DataFrame) -> DataFrame:
     """The games of each league's chosen week with home and away names."""
-    chosen = matchup.join(
+    chosen = salted_join(
+        matchup,
         weeks.select("league_id", F.col("week_num").alias("matchup_period_id")),
         ["league_id", "matchup_period_id"],
         "left_semi",

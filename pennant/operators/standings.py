@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pennant import config
 from pennant.functions import columns as C
 from pennant.operators.ranking import ordinal_desc, rank_ascending
+from pennant.operators.skew import salted_join
 from pennant.operators.weeks import games
 
 FLAG_COLUMNS = ("wins", "losses", "ties", "luck_wins", "luck_losses", "luck_ties")
@@ -74,7 +75,7 @@ def weekly_scoreboard(team_score: DataFrame, matchup: DataFrame, team: DataFrame
     """
     rows = weekly_rows(team_score, matchup, team)
     medians = weekly_median(rows).drop("num_scores")
-    sb = rows.join(medians, ["league_id", "week_num"], "inner")
+    sb = salted_join(rows, medians, ["league_id", "week_num"], "inner")
     return sb.select(
         "league_id",
         "team_id",
@@ -190,7 +191,7 @@ def luck_standings_by_week(outcomes: DataFrame) -> DataFrame:
     spans = firsts.select(
         "league_id", "team_id", F.explode(F.sequence(F.col("_first"), last_week)).alias("through_week")
     )
-    spans = spans.join(league_weeks, ["league_id", "through_week"], "left_semi")
+    spans = salted_join(spans, league_weeks, ["league_id", "through_week"], "left_semi")
     filled = spans.join(
         per_week.withColumnRenamed("week_num", "through_week"), ["league_id", "team_id", "through_week"], "left"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennant import config
+from pennant.operators.skew import salted_join
 
 
 def games(matchup: DataFrame) -> DataFrame:
@@ -100,4 +101,4 @@ def report_weeks(
 
 def games_in_weeks(matchup: DataFrame, weeks: DataFrame) -> DataFrame:
     """Games of the chosen (league_id, week_num) pairs."""
-    return games(matchup).join(weeks.select("league_id", "week_num"), ["league_id", "week_num"], "inner")
+    return salted_join(games(matchup), weeks.select("league_id", "week_num"), ["league_id", "week_num"], "inner")

@@ -23,7 +23,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    conf = {"spark.sql.shuffle.partitions": "4", "spark.default.parallelism": "4"}
+    # A long test session plans many deep DataFrames; a larger thread stack keeps task
+    # serialization of those plans from overflowing.
+    conf = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.extraJavaOptions": "-Xss16m",
+    }
     session = get_session("local[4]", "pennant-tests", conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
