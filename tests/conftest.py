@@ -23,11 +23,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A long test session plans many deep DataFrames; a larger thread stack keeps task
-    # serialization of those plans from overflowing.
+    # One test session runs hundreds of queries with large plans: give the driver room, keep
+    # fewer finished executions in the status store, and a larger thread stack for
+    # serializing deep plans.
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "50",
         "spark.driver.extraJavaOptions": "-Xss16m",
     }
     session = get_session("local[4]", "pennant-tests", conf)
