@@ -65,3 +65,14 @@ def test_two_level_fold_keeps_order(spark):
     one = H.ordered_fold(df, ["g"], "o", "t", "out").first().out
     two = H.ordered_fold(df, ["g"], "o", "t", "out", chunk_width=7).first().out
     assert one == two == "".join(f"<{i}>" for i in range(50))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pennant.operators.skew import salted_join
+
+    large = spark.createDataFrame(_random_rows(3, 600), "g int, id long, v double, w int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "g int, label string")
+    for how in ("inner", "left", "left_semi"):
+        salted = salted_join(large, small, ["g"], how)
+        plain = large.join(small, ["g"], how)
+        assert sorted(salted.select(*plain.columns).collect()) == sorted(plain.collect()), how
