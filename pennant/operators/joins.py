@@ -52,6 +52,7 @@ def week_matchups(matchup: DataFrame, team: DataFrame, weeks: DataFrame) -> Data
         weeks.select("league_id", F.col("week_num").alias("matchup_period_id")),
         ["league_id", "matchup_period_id"],
         "left_semi",
+        salt_by=["matchup_id"],
     )
     return home_away_join(chosen, team)
 

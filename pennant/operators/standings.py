@@ -75,7 +75,7 @@ def weekly_scoreboard(team_score: DataFrame, matchup: DataFrame, team: DataFrame
     """
     rows = weekly_rows(team_score, matchup, team)
     medians = weekly_median(rows).drop("num_scores")
-    sb = salted_join(rows, medians, ["league_id", "week_num"], "inner")
+    sb = salted_join(rows, medians, ["league_id", "week_num"], "inner", salt_by=["team_id"])
     return sb.select(
         "league_id",
         "team_id",
@@ -191,7 +191,7 @@ def luck_standings_by_week(outcomes: DataFrame) -> DataFrame:
     spans = firsts.select(
         "league_id", "team_id", F.explode(F.sequence(F.col("_first"), last_week)).alias("through_week")
     )
-    spans = salted_join(spans, league_weeks, ["league_id", "through_week"], "left_semi")
+    spans = salted_join(spans, league_weeks, ["league_id", "through_week"], "left_semi", salt_by=["team_id"])
     filled = spans.join(
         per_week.withColumnRenamed("week_num", "through_week"), ["league_id", "team_id", "through_week"], "left"
     )

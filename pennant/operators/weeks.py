@@ -101,4 +101,6 @@ def report_weeks(
 
 def games_in_weeks(matchup: DataFrame, weeks: DataFrame) -> DataFrame:
     """Games of the chosen (league_id, week_num) pairs."""
-    return salted_join(games(matchup), weeks.select("league_id", "week_num"), ["league_id", "week_num"], "inner")
+    return salted_join(
+        games(matchup), weeks.select("league_id", "week_num"), ["league_id", "week_num"], "inner", salt_by=["matchup_id"]
+    )

@@ -53,14 +53,16 @@ def season_chart(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart over all weeks of the data, tagged with each league's reported week."""
     outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
     chart = standings.luck_chart(standings.luck_standings(materialize(outcomes)))
-    return materialize(salted_join(chart, weeks.select("league_id", "week_num"), ["league_id"], "inner"))
+    return materialize(salted_join(chart, weeks.select("league_id", "week_num"), ["league_id"], "inner", salt_by=["team_id"]))
 
 
 def chart_through_weeks(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart of each (league_id, week_num) counting only weeks up to week_num."""
     outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
     by_week = standings.luck_standings_by_week(materialize(outcomes)).withColumnRenamed("through_week", "week_num")
-    chosen = salted_join(by_week, weeks.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi")
+    chosen = salted_join(
+        by_week, weeks.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi", salt_by=["team_id"]
+    )
     named = chosen.join(t.team.select("team_id", "team_name"), "team_id", "inner")
     ordered = standings.ordinal_desc(named, ["league_id", "week_num"], "wins", "team_id", "standing")
     chart = ordered.select(
