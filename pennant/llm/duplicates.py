@@ -201,7 +201,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     least = members.groupBy("root").agg(F.min("first_id").alias("least_id"))
     merged = members.join(least, "root").select(F.col("node").alias("set_key"), "least_id")
     named = classes.select("set_key", "first_id").join(merged, "set_key", "left")
-    named = named.select("set_key", F.coalesce("least_id", "first_id").alias("group_id"))
+    # Stored, so that both sides of the join below are dealt out for it alone and a set that very
+    # many rows share can be split.
+    named = materialize(named.select("set_key", F.coalesce("least_id", "first_id").alias("group_id")))
     return signed.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
