@@ -26,12 +26,12 @@ class Band:
 
 # Prose compresses to about 0.7 of its size at 150 bytes, 0.5 at 1-2 kB and 0.4 at 20 kB. Short
 # texts leave the compressor little to refer back to, so their ratios lie higher and spread wider;
-# below the first band nothing can be told from the ratio.
+# below the first band nothing can be told from the ratio. Encoded bytes (base64) stay above 0.75.
 BANDS = (
     Band(100, 0.40, 1.10),
-    Band(300, 0.42, 0.95),
-    Band(1000, 0.38, 0.85),
-    Band(4000, 0.34, 0.80),
+    Band(300, 0.42, 0.90),
+    Band(1000, 0.38, 0.74),
+    Band(4000, 0.34, 0.70),
 )
 
 
