@@ -3,6 +3,8 @@
 Every value here is a default; the functions that use one take it as a parameter.
 """
 
+from dataclasses import dataclass
+
 # Lineup slots that hold pitchers; every other slot is a hitting slot.
 PITCHER_SLOTS = (13, 14, 15)
 
@@ -26,11 +28,19 @@ PITCHER = "pitcher"
 DAILY = "daily"
 WEEKLY = "weekly"
 
-# Message texts; {week} is the week number.
-SUBJECT_TEMPLATE = "Week {week} Fantasy Recap"
-HEADING_TEMPLATE = "Week {week} Summary \U0001f986⚾"
-GREETING = "Hello, league members,"
-INTRODUCTION_TEMPLATE = "Here are the updated luck chart and the game recaps of Week {week}."
+
+
+@dataclass(frozen=True)
+class Texts:
+    """Texts of the recap message; {week} becomes the week number."""
+
+    subject: str = "Week {week} Fantasy Recap"
+    heading: str = "Week {week} Summary \U0001f986⚾"
+    greeting: str = "Good morning,"
+    introduction: str = "Week {week} is in the books: first who got lucky so far, then every game."
+
+
+TEXTS = Texts()
 DEFAULT_SENDER = "recap@localhost"
 
 # Longest address the subscriber table accepts.

@@ -1,7 +1,8 @@
 """One function per analysis: read the tables under `tables_dir` and return the result.
 
 Each takes a SparkSession and the folder holding the six tables (`<name>.parquet`), plus the
-analysis' own parameters, and returns a lazy DataFrame; nothing runs until an action.
+analysis' own parameters, and returns a DataFrame. Those that store intermediate results, write
+an outbox or run a stream start jobs when called.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
 from pennant.session import materialize, new_run_folder
 from pennant.sources import jdbc, stored_queries
-from pennant.sources.subscribers import conform_subscribers
+from pennant.sources.subscribers import conform_subscribers, write_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
 from pennant.streaming import jobs as streams
 
@@ -66,7 +67,7 @@ def _scoreboard(t: Tables) -> DataFrame:
 
 
 def _outcomes(t: Tables) -> DataFrame:
-    return standings.weekly_outcomes(_scoreboard(t))
+    return standings.season_outcomes(t.team_score, t.matchup, t.team)
 
 
 def weekly_scoreboard(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
@@ -435,27 +436,31 @@ def recipient_list(spark: SparkSession, tables_dir: str, is_test: bool = False)
     return subscribers.recipient_list(read_table(spark, tables_dir, "email_list"), is_test)
 
 
-def subscriber_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted subscriber rows of the submitted list (rejects are left for the quarantine)."""
+def subscriber_conform(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the submitted list's accepted rows to `<target>/email_list.parquet` and the rejected ones with their
+    reason to `<target>/quarantine.parquet`; return the stored table. Without `target`, a fresh
+    folder under the checkpoint root is used."""
     raw = spark.read.parquet(f"{tables_dir.rstrip('/')}/email_list.parquet")
-    accepted, _ = conform_subscribers(raw)
-    return accepted
+    folder = target or new_run_folder(spark, "subscribers")
+    write_subscribers(*conform_subscribers(raw), f"{folder}/email_list.parquet", f"{folder}/quarantine.parquet")
+    return spark.read.parquet(f"{folder}/email_list.parquet")
 
 
 # Recap rendering ---------------------------------------------------------------------------
 
 
-def _week_data(spark: SparkSession, tables_dir: str, league_ids: Leagues, week: int | None):
+def _week_data(spark: SparkSession, tables_dir: str, league_ids: Leagues, week: int | None, chart: bool = False):
+    """The week's datasets; the luck chart only if asked for."""
     t = _tables(spark, tables_dir, league_ids)
     chosen = materialize(_report_weeks(t, week))
-    return weekly_data(t, chosen, season_chart(t, chosen))
+    return weekly_data(t, chosen, season_chart(t, chosen) if chart else None)
 
 
 def weekly_bundle(
     spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
 ) -> DataFrame:
     """Per team of each league's current week: standings, box-score totals and performers."""
-    return bundle_rows(_week_data(spark, tables_dir, league_ids, week))
+    return bundle_rows(_week_data(spark, tables_dir, league_ids, week, chart=True))
 
 
 def report_titles(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None) -> DataFrame:
@@ -524,7 +529,7 @@ def report_document(
     spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
 ) -> DataFrame:
     """The styled HTML page of each league's recap."""
-    return report.documents(_week_data(spark, tables_dir, league_ids, week)).select("league_id", "week_num", "html")
+    return report.documents(_week_data(spark, tables_dir, league_ids, week, chart=True)).select("league_id", "week_num", "html")
 
 
 def weekly_report(
@@ -534,9 +539,15 @@ def weekly_report(
     week: int | None = None,
     sender: str = config.DEFAULT_SENDER,
     is_test: bool = True,
+    outbox: str | None = None,
+    texts: config.Texts = config.TEXTS,
 ) -> DataFrame:
-    """The recap message of every league with a complete week, ready for the outbox."""
-    return report.weekly_reports(_tables(spark, tables_dir, league_ids), week, sender, is_test)
+    """Write the recap message of every league with a complete week to the outbox; return these
+    messages as stored. Without `outbox`, a fresh folder under the checkpoint root is used."""
+    target = outbox or new_run_folder(spark, "weekly_report")
+    messages = materialize(report.weekly_reports(_tables(spark, tables_dir, league_ids), week, sender, is_test, texts=texts))
+    report.write_outbox(messages, target)
+    return report.stored_messages(spark, target).join(messages.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi")
 
 
 def report_backfill(
@@ -545,9 +556,27 @@ def report_backfill(
     league_ids: Leagues = None,
     sender: str = config.DEFAULT_SENDER,
     is_test: bool = True,
+    outbox: str | None = None,
+    texts: config.Texts = config.TEXTS,
+) -> DataFrame:
+    """Fill the outbox with the recap of every complete week of every league and return it as
+    stored. Without `outbox`, a fresh folder under the checkpoint root is used."""
+    target = outbox or new_run_folder(spark, "report_backfill")
+    report.run_backfill(spark, _tables(spark, tables_dir, league_ids), target, sender, is_test, texts=texts)
+    return report.stored_messages(spark, target)
+
+
+def message_texts(
+    spark: SparkSession,
+    tables_dir: str,
+    subject: str = "Results of week {week}",
+    heading: str = "Week {week}: every game",
+    greeting: str = "Hello {all},",
+    introduction: str = "Week {week} is over & {week} weeks are played.",
 ) -> DataFrame:
-    """Recap messages for every complete week of every league."""
-    return report.backfill_reports(_tables(spark, tables_dir, league_ids), sender, is_test)
+    """Each league's recap texts, filled from the texts given here."""
+    texts = config.Texts(subject, heading, greeting, introduction)
+    return render.message_texts(_report_weeks(_tables(spark, tables_dir)), texts)
 
 
 # Sources -----------------------------------------------------------------------------------
@@ -645,7 +674,7 @@ def display_projection(spark: SparkSession, tables_dir: str, league_ids: Leagues
 def box_score_display(
     spark: SparkSession, tables_dir: str, league_ids: Leagues = None, week: int | None = None
 ) -> DataFrame:
-    """Box scores of the chosen week under their display labels."""
+    """Box scores of the chosen week as labelled cells, one for each day and total."""
     return render.box_score_display(team_scoring(spark, tables_dir, league_ids, week))
 
 
@@ -657,9 +686,9 @@ def report_outbox(
     week: int | None = None,
     sender: str = config.DEFAULT_SENDER,
 ) -> DataFrame:
-    """Write the week's recap messages to the outbox (partitioned by week_num, replacing only
-    the weeks written) and return the outbox as stored. Without `outbox`, a fresh folder under
-    the checkpoint root is used."""
+    """Write the week's recap messages to the outbox, replacing only those of the same league and
+    week, and return the whole outbox as stored. Without `outbox`, a fresh folder under the
+    checkpoint root is used."""
     target = outbox or new_run_folder(spark, "report_outbox")
-    report.write_outbox(weekly_report(spark, tables_dir, league_ids, week, sender), target)
-    return spark.read.parquet(target).select(*report.OUTBOX_COLUMNS)
+    weekly_report(spark, tables_dir, league_ids, week, sender, outbox=target)
+    return report.stored_messages(spark, target)

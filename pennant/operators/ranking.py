@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pennant import config
 
+RANK_COPIES = 8
+
 
 def rank_ascending(
     df: DataFrame,
@@ -38,8 +40,12 @@ def rank_ascending(
         (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(rank_col),
         *extra,
     )
+    # Rows of one value (all NULL, say) may be many: spread them over copies of its rank.
+    ranks = ranks.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(RANK_COPIES - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(RANK_COPIES)).cast("int"))
     cond = [F.col(c) == F.col(f"_g_{c}") for c in group_cols] + [F.col(value_col).eqNullSafe(F.col("_v"))]
-    out = df.join(ranks, cond, "inner").drop(*[f"_g_{c}" for c in group_cols], "_v")
+    out = salted.join(ranks, [*cond, F.col("_salt") == F.col("_copy")], "inner")
+    out = out.drop(*[f"_g_{c}" for c in group_cols], "_v", "_copy", "_salt")
     if size_col:
         out = out.withColumnRenamed("_size", size_col)
     return out

@@ -22,6 +22,7 @@ from pennant.functions import columns as C
 from pennant.operators.ranking import ordinal_desc, rank_ascending
 from pennant.operators.skew import salted_join
 from pennant.operators.weeks import games
+from pennant.session import materialize
 
 FLAG_COLUMNS = ("wins", "losses", "ties", "luck_wins", "luck_losses", "luck_ties")
 SUM_COLUMNS = FLAG_COLUMNS + ("luck_pts",)
@@ -73,7 +74,11 @@ def weekly_scoreboard(team_score: DataFrame, matchup: DataFrame, team: DataFrame
     distance_from_median (double), opponent_team_id, plus median_exact (decimal) that the
     outcome flags compare with exactly.
     """
-    rows = weekly_rows(team_score, matchup, team)
+    return scoreboard_of(weekly_rows(team_score, matchup, team))
+
+
+def scoreboard_of(rows: DataFrame) -> DataFrame:
+    """The scoreboard of `weekly_rows`."""
     medians = weekly_median(rows).drop("num_scores")
     sb = salted_join(rows, medians, ["league_id", "week_num"], "inner", salt_by=["team_id"])
     return sb.select(
@@ -96,13 +101,14 @@ def median_flags(scoreboard: DataFrame) -> DataFrame:
     return scoreboard.withColumns({"luck_wins": up, "luck_losses": down, "luck_ties": even})
 
 
-def opponent_pairs(scoreboard: DataFrame) -> DataFrame:
-    """Each scoreboard row paired with every row of its opponent in the same league and week.
+def opponent_pairs(scoreboard: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Each scoreboard row paired with every row of its opponent in the same league and week,
+    taken from `rows` (weekly team rows) or the scoreboard itself.
 
     Byes and opponents without a weekly row drop; repeated rows multiply. Adds
     opponent_points.
     """
-    other = scoreboard.select(
+    other = (scoreboard if rows is None else rows).select(
         F.col("league_id").alias("_o_league"),
         F.col("week_num").alias("_o_week"),
         F.col("team_id").alias("_o_team"),
@@ -116,7 +122,19 @@ def opponent_pairs(scoreboard: DataFrame) -> DataFrame:
     return scoreboard.join(other, cond, "inner").drop("_o_league", "_o_week", "_o_team")
 
 
+def season_outcomes(team_score: DataFrame, matchup: DataFrame, team: DataFrame) -> DataFrame:
+    """`weekly_outcomes` of the score tables; the weekly rows and their pairs are stored, so each
+    is computed once."""
+    rows = materialize(weekly_rows(team_score, matchup, team))
+    return outcomes_of(materialize(opponent_pairs(scoreboard_of(rows), rows)))
+
+
 def weekly_outcomes(scoreboard: DataFrame) -> DataFrame:
+    """`outcomes_of` a scoreboard's opponent pairs."""
+    return outcomes_of(opponent_pairs(scoreboard))
+
+
+def outcomes_of(pairs: DataFrame) -> DataFrame:
     """One row per opponent pair with its rank, field size and six outcome flags.
 
     week_rank: 1 + pairs of the league-week with a smaller distance from the median (NULL
@@ -124,7 +142,6 @@ def weekly_outcomes(scoreboard: DataFrame) -> DataFrame:
     the opponent's score, luck_* with the median; any NULL gives 0. Also keeps points,
     opponent_points, median_points and distance_from_median for the per-step views.
     """
-    pairs = opponent_pairs(scoreboard)
     ranked = rank_ascending(pairs, ["league_id", "week_num"], "distance_from_median", "week_rank", "num_teams")
     win, loss, tie = C.compare_flags(F.col("points"), F.col("opponent_points"))
     up, down, even = C.compare_flags(F.col("points"), F.col("median_exact"))
@@ -181,17 +198,14 @@ def luck_standings_by_week(outcomes: DataFrame) -> DataFrame:
     """Standings as they stood after each week: per league, per week w with outcome rows and
     per team with outcome rows in weeks <= w, the sums over weeks <= w (through_week = w).
 
-    Each team's weeks are generated from its first week to the last week of the data and
-    kept where the league has outcomes; the running sums are windows over one team's weeks.
+    Each team is joined with its league's weeks from its own first one on; the running sums are
+    windows over one team's weeks.
     """
     per_week = with_luck_points(outcomes).groupBy("league_id", "team_id", "week_num").agg(*_season_sums())
     league_weeks = outcomes.select("league_id", F.col("week_num").alias("through_week")).distinct()
-    last_week = outcomes.select(F.max("week_num")).scalar()
     firsts = per_week.groupBy("league_id", "team_id").agg(F.min("week_num").alias("_first"))
-    spans = firsts.select(
-        "league_id", "team_id", F.explode(F.sequence(F.col("_first"), last_week)).alias("through_week")
-    )
-    spans = salted_join(spans, league_weeks, ["league_id", "through_week"], "left_semi", salt_by=["team_id"])
+    spans = salted_join(firsts, league_weeks, ["league_id"], "inner", salt_by=["team_id"])
+    spans = spans.where(F.col("through_week") >= F.col("_first")).drop("_first")
     filled = spans.join(
         per_week.withColumnRenamed("week_num", "through_week"), ["league_id", "team_id", "through_week"], "left"
     )

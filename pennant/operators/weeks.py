@@ -91,12 +91,12 @@ def report_weeks(
     """The (league_id, week_num) pairs a weekly analysis covers, one per league.
 
     By default each league's current week, leagues without a complete week left out; with
-    `week`, that week for every league that has matched score rows.
+    `week`, that week for the same leagues.
     """
-    cw = current_week(team_score, matchup, league_ids, min_days)
+    cw = current_week(team_score, matchup, league_ids, min_days).where(F.col("week_num").isNotNull())
     if week is not None:
         cw = cw.select("league_id", F.lit(int(week)).cast("int").alias("week_num"))
-    return cw.where(F.col("week_num").isNotNull())
+    return cw
 
 
 def games_in_weeks(matchup: DataFrame, weeks: DataFrame) -> DataFrame:

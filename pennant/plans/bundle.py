@@ -25,7 +25,7 @@ class WeeklyData:
     """
 
     weeks: DataFrame
-    chart: DataFrame
+    chart: DataFrame | None
     weekly: DataFrame
     top: DataFrame
     worst: DataFrame
@@ -51,18 +51,25 @@ class WeeklyData:
 
 def season_chart(t: Tables, weeks: DataFrame) -> DataFrame:
     """The luck chart over all weeks of the data, tagged with each league's reported week."""
-    outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
+    outcomes = standings.season_outcomes(t.team_score, t.matchup, t.team)
     chart = standings.luck_chart(standings.luck_standings(materialize(outcomes)))
     return materialize(salted_join(chart, weeks.select("league_id", "week_num"), ["league_id"], "inner", salt_by=["team_id"]))
 
 
 def chart_through_weeks(t: Tables, weeks: DataFrame) -> DataFrame:
-    """The luck chart of each (league_id, week_num) counting only weeks up to week_num."""
-    outcomes = standings.weekly_outcomes(standings.weekly_scoreboard(t.team_score, t.matchup, t.team))
-    by_week = standings.luck_standings_by_week(materialize(outcomes)).withColumnRenamed("through_week", "week_num")
-    chosen = salted_join(
-        by_week, weeks.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi", salt_by=["team_id"]
+    """The luck chart of each (league_id, week_num) counting only weeks up to week_num.
+
+    A week without results of its own has the standings of the league's last week before it.
+    """
+    outcomes = materialize(standings.season_outcomes(t.team_score, t.matchup, t.team))
+    by_week = standings.luck_standings_by_week(outcomes)
+    played = outcomes.select("league_id", F.col("week_num").alias("through_week")).distinct()
+    latest = (
+        weeks.select("league_id", "week_num").join(played, "league_id")
+        .where(F.col("through_week") <= F.col("week_num"))
+        .groupBy("league_id", "week_num").agg(F.max("through_week").alias("through_week"))
     )
+    chosen = salted_join(by_week, latest, ["league_id", "through_week"], "inner", salt_by=["team_id"])
     named = chosen.join(t.team.select("team_id", "team_name"), "team_id", "inner")
     ordered = standings.ordinal_desc(named, ["league_id", "week_num"], "wins", "team_id", "standing")
     chart = ordered.select(
@@ -78,7 +85,7 @@ def chart_through_weeks(t: Tables, weeks: DataFrame) -> DataFrame:
     return materialize(chart)
 
 
-def weekly_data(t: Tables, weeks: DataFrame, chart: DataFrame, k: int = config.TOP_K) -> WeeklyData:
+def weekly_data(t: Tables, weeks: DataFrame, chart: DataFrame | None, k: int = config.TOP_K) -> WeeklyData:
     """Build the week's datasets over one shared week table (materialize it first).
 
     Player totals and day rows each feed several outputs, so each is computed once into the

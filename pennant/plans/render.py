@@ -8,12 +8,15 @@ zeros; NULL prints empty.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant import config
 from pennant.functions import columns as C
 from pennant.functions import html as H
+from pennant.operators.skew import salted_join
 
 
 
@@ -29,18 +32,16 @@ CATEGORY_ORDER = {"top_hitter": 0, "top_pitcher": 1, "worst": 2}
 LUCK_HEADER = "<tr><th>Team Name</th><th>Actual Record</th><th>Adjusted Record</th><th>Luck Points</th></tr>"
 
 STYLE = """
-body { font-family: Helvetica, Arial, sans-serif; color: #222; max-width: 900px; margin: auto; }
-h1 { color: #1f5f8b; }
-h2 { font-size: 20px; color: #333; margin-top: 28px; }
-table { border-collapse: collapse; width: 100%; margin-bottom: 24px; }
-th, td { border: 1px solid #888; padding: 6px 8px; text-align: center; }
-th { background-color: #eef2f5; }
-table.box-score { width: auto; min-width: 60%; }
-.team-header { font-size: 16px; font-weight: 600; margin: 10px 0 4px; }
-@media only screen and (max-width: 600px) {
-  table, table.box-score { width: 100%; }
-  th, td { font-size: 12px; padding: 4px; }
-}
+:root { --line: #d5d9de; --accent: #14532d; }
+body { font: 15px/1.5 system-ui, sans-serif; padding: 0 1rem; }
+h1, h2 { color: var(--accent); }
+h2 { border-top: 2px solid var(--line); padding-top: 1rem; }
+table { border-spacing: 0; font-variant-numeric: tabular-nums; }
+th { text-align: left; border-bottom: 2px solid var(--accent); }
+th, td { padding: .3em .9em .3em 0; }
+tr:nth-child(even) td { background: #f6f8f7; }
+.box-score { display: block; overflow-x: auto; }
+.team-header { font-weight: bold; }
 """.strip()
 
 
@@ -49,16 +50,20 @@ def fill(template: str, week: Column) -> Column:
     return F.replace(F.lit(template), F.lit("{week}"), week.cast("string"))
 
 
-def report_titles(weeks: DataFrame) -> DataFrame:
-    """Subject and heading per reported (league_id, week_num)."""
+def message_texts(weeks: DataFrame, texts: config.Texts = config.TEXTS) -> DataFrame:
+    """Subject, heading, greeting and introduction per reported (league_id, week_num)."""
     return weeks.select(
         "league_id",
         "week_num",
-        fill(config.SUBJECT_TEMPLATE, F.col("week_num")).alias("subject"),
-        fill(config.HEADING_TEMPLATE, F.col("week_num")).alias("heading"),
+        *[fill(text, F.col("week_num")).alias(name) for name, text in asdict(texts).items()],
     )
 
 
+def report_titles(weeks: DataFrame, texts: config.Texts = config.TEXTS) -> DataFrame:
+    """Subject and heading per reported (league_id, week_num)."""
+    return message_texts(weeks, texts).select("league_id", "week_num", "subject", "heading")
+
+
 def title_block(heading: Column) -> Column:
     return H.tag("h1", heading)
 
@@ -302,7 +307,7 @@ def matchup_summary(week_games: DataFrame, scoring: DataFrame, blocks: DataFrame
 
 
 def report_document(titles: DataFrame, tables: DataFrame, summaries: DataFrame) -> DataFrame:
-    """A styled HTML page per reported (league_id, week_num): title, greeting, introduction,
+    """A styled HTML page per reported (league_id, week_num) of the message texts: title, greeting, introduction,
     luck chart, then one section per game in matchup_id order. Columns: league_id,
     week_num, subject, html."""
     games_html = H.ordered_fold(
@@ -314,9 +319,9 @@ def report_document(titles: DataFrame, tables: DataFrame, summaries: DataFrame)
     )
     html = F.concat(
         F.lit(f"<html><head><meta charset='utf-8'><style>\n{STYLE}\n</style></head><body>"),
-        title_block(F.col("heading")),
-        H.tag("p", H.escape(F.lit(config.GREETING))),
-        H.tag("p", H.escape(fill(config.INTRODUCTION_TEMPLATE, F.col("week_num")))),
+        title_block(H.escape(F.col("heading"))),
+        H.tag("p", H.escape(F.col("greeting"))),
+        H.tag("p", H.escape(F.col("introduction"))),
         F.coalesce(F.col("_table"), F.lit("")),
         F.coalesce(F.col("_games"), F.lit("")),
         F.lit("</body></html>"),
@@ -336,15 +341,23 @@ def luck_chart_display(chart: DataFrame) -> DataFrame:
     )
 
 
-def box_score_display(scoring: DataFrame, days: int = config.DAY_COLUMNS) -> DataFrame:
-    """Box scores under their display labels: Team Name, Day 1 .. Day <days>, Total, Offense,
-    Pitching. Days beyond the longest week present are NULL."""
-    return scoring.select(
-        "league_id",
-        "week_num",
-        F.col("team_name").alias("Team Name"),
-        *[F.get(F.col("day_points"), i).alias(f"Day {i + 1}") for i in range(days)],
-        F.col("total").alias("Total"),
-        F.col("offense").alias("Offense"),
-        F.col("pitching").alias("Pitching"),
+def box_score_display(scoring: DataFrame) -> DataFrame:
+    """Box scores as labelled cells: league_id, week_num, team_id, team_name, place, label, points.
+
+    Each team has 'Day 1' to 'Day N', 'Total', 'Offense' and 'Pitching', where N is the number of
+    days of the league's team with most; a day that a team lacks is NULL.
+    """
+    size = F.coalesce(F.greatest(F.size("day_points"), F.lit(0)), F.lit(0))
+    longest = scoring.groupBy("league_id", "week_num").agg(F.max(size).alias("_days"))
+
+    def cell(label: Column, points: Column) -> Column:
+        return F.struct(label.alias("label"), points.cast("decimal(22,2)").alias("points"))
+
+    numbers = F.when(F.col("_days") > 0, F.sequence(F.lit(1), F.col("_days"))).otherwise(F.array().cast("array<int>"))
+    days = F.transform(numbers, lambda i: cell(F.concat(F.lit("Day "), i.cast("string")), F.get("day_points", i - 1)))
+    sums = F.array(*[cell(F.lit(c.capitalize()), F.col(c)) for c in ("total", "offense", "pitching")])
+    rows = salted_join(scoring, longest, ["league_id", "week_num"], "inner", salt_by=["team_id"])
+    cells = rows.select("league_id", "week_num", "team_id", "team_name", F.posexplode(F.concat(days, sums)).alias("_at", "_cell"))
+    return cells.select(
+        "league_id", "week_num", "team_id", "team_name", (F.col("_at") + 1).alias("place"), "_cell.label", "_cell.points"
     )

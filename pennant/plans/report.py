@@ -14,6 +14,7 @@ from pennant.plans.bundle import WeeklyData, chart_through_weeks, season_chart,
 from pennant.session import materialize
 from pennant.sources.tables import Tables
 
+OUTBOX_SCHEMA = "league_id bigint, week_num int, subject string, sender string, recipients string, html string"
 OUTBOX_COLUMNS = ["league_id", "week_num", "subject", "sender", "recipients", "html"]
 
 
@@ -22,18 +23,18 @@ def recipients_value(email_list: DataFrame, is_test: bool) -> F.Column:
     return subscribers.recipient_list(email_list, is_test).scalar()
 
 
-def documents(data: WeeklyData) -> DataFrame:
+def documents(data: WeeklyData, texts: config.Texts = config.TEXTS) -> DataFrame:
     """The HTML page of each reported (league_id, week_num)."""
-    titles = render.report_titles(data.weeks)
+    titles = render.message_texts(data.weeks, texts)
     tables = render.luck_table(data.chart)
     blocks = render.performer_blocks(data.top, data.worst)
     summaries = render.matchup_summary(data.games, data.scoring, blocks)
     return render.report_document(titles, tables, summaries)
 
 
-def messages(data: WeeklyData, email_list: DataFrame, sender: str, is_test: bool) -> DataFrame:
+def messages(data: WeeklyData, email_list: DataFrame, sender: str, is_test: bool, texts: config.Texts = config.TEXTS) -> DataFrame:
     """Outbox rows: league_id, week_num, subject, sender, recipients, html."""
-    return documents(data).select(
+    return documents(data, texts).select(
         "league_id",
         "week_num",
         "subject",
@@ -49,12 +50,13 @@ def weekly_reports(
     sender: str = config.DEFAULT_SENDER,
     is_test: bool = True,
     min_days: int = config.MIN_DAYS,
+    texts: config.Texts = config.TEXTS,
 ) -> DataFrame:
     """One recap per league with a complete week (or for `week`), its luck chart counting all
     weeks of the data. Recipients are the test list unless `is_test` is False."""
     chosen = materialize(weeks.report_weeks(t.team_score, t.matchup, None, week, min_days))
     data = weekly_data(t, chosen, season_chart(t, chosen))
-    return messages(data, t.email_list, sender, is_test)
+    return messages(data, t.email_list, sender, is_test, texts)
 
 
 def backfill_reports(
@@ -62,6 +64,7 @@ def backfill_reports(
     sender: str = config.DEFAULT_SENDER,
     is_test: bool = True,
     min_days: int = config.MIN_DAYS,
+    texts: config.Texts = config.TEXTS,
     only_weeks: Sequence[int] | None = None,
 ) -> DataFrame:
     """One recap per complete (league_id, week_num), each as if that week were current: its
@@ -71,33 +74,36 @@ def backfill_reports(
         chosen = chosen.where(F.col("week_num").isin([int(w) for w in only_weeks]))
     chosen = materialize(chosen)
     data = weekly_data(t, chosen, chart_through_weeks(t, chosen))
-    return messages(data, t.email_list, sender, is_test)
+    return messages(data, t.email_list, sender, is_test, texts)
 
 
-def write_outbox(reports: DataFrame, outbox_path: str) -> None:
-    """Write messages partitioned by week_num. Only the weeks present are replaced; other
-    weeks already in the outbox stay."""
-    (
-        reports.select(*OUTBOX_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_num")
-        .parquet(outbox_path)
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def stored_messages(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """The outbox as stored; no rows if it does not exist yet."""
+    if not _exists(spark, outbox_path):
+        return spark.createDataFrame([], OUTBOX_SCHEMA)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).select(*OUTBOX_COLUMNS)
 
 
-def committed_weeks(spark: SparkSession, outbox_path: str, candidates: Sequence[int]) -> list[int]:
-    """Weeks among `candidates` that already have an outbox partition. A partition folder is
-    moved into place only when the job writing it commits, so its presence is the record."""
-    base = outbox_path.rstrip("/")
-    return [w for w in candidates if _fs_exists(spark, f"{base}/week_num={w}")]
+def write_outbox(reports: DataFrame, outbox_path: str) -> None:
+    """Write messages partitioned by week_num, replacing those of the same league and week.
+
+    Leagues have different current weeks, so a week's partition may hold messages of leagues that
+    are not written now: these are read first and written back with the new ones. One writer at a
+    time.
+    """
+    spark = reports.sparkSession
+    new = materialize(reports.select(*OUTBOX_COLUMNS))
+    if _exists(spark, outbox_path):
+        pairs = new.select("league_id", "week_num")
+        weeks_written = F.broadcast(new.select("week_num").distinct())  # as many as the calendar has
+        others = stored_messages(spark, outbox_path).join(weeks_written, "week_num", "left_semi").join(pairs, ["league_id", "week_num"], "left_anti")
+        new = materialize(new.unionByName(others))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_num").parquet(outbox_path)
 
 
 def run_backfill(
@@ -109,34 +115,28 @@ def run_backfill(
     resume: bool = True,
     min_days: int = config.MIN_DAYS,
     weeks_per_job: int = 8,
+    texts: config.Texts = config.TEXTS,
 ) -> list[int]:
-    """Fill the outbox with every complete week, one partition per week.
+    """Fill the outbox with the recap of every complete week of every league.
 
     The inputs shared by all weeks (week table, standings through each week, player totals,
     day rows) are computed once into the checkpoint folder. Messages are then rendered and
-    written `weeks_per_job` weeks at a time, each job replacing just its weeks' partitions.
-    With `resume`, weeks already in the outbox are skipped, so a restart after a stop writes
-    only the missing weeks and never a week twice; without it every week is rewritten
-    (replaced, never appended). Returns the weeks written in this run. The week list is
-    bounded by the calendar, not by the data.
+    written `weeks_per_job` weeks at a time. With `resume`, leagues and weeks whose message is
+    stored are skipped, so a restart after a stop writes only what is missing; without it every
+    message is replaced. Returns the weeks written in this run. The week list is bounded by the
+    calendar, not by the data.
     """
-    all_weeks = [
-        r["week_num"]
-        for r in weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
-        .select("week_num")
-        .distinct()
-        .orderBy("week_num")
-        .collect()
-    ]
-    done = set(committed_weeks(spark, outbox_path, all_weeks)) if resume else set()
-    pending = [w for w in all_weeks if w not in done]
+    chosen = weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
+    if resume:
+        done = stored_messages(spark, outbox_path).select("league_id", "week_num")
+        chosen = chosen.join(done, ["league_id", "week_num"], "left_anti")
+    chosen = materialize(chosen)
+    pending = [r["week_num"] for r in chosen.select("week_num").distinct().orderBy("week_num").collect()]
     if not pending:
         return []
-    chosen = weeks.complete_weeks(t.team_score, t.matchup, None, min_days)
-    chosen = materialize(chosen.where(F.col("week_num").isin(pending)))
     data = weekly_data(t, chosen, chart_through_weeks(t, chosen))
     step = max(1, int(weeks_per_job))
     for start in range(0, len(pending), step):
         part = pending[start : start + step]
-        write_outbox(messages(data.for_weeks(part), t.email_list, sender, is_test), outbox_path)
+        write_outbox(messages(data.for_weeks(part), t.email_list, sender, is_test, texts), outbox_path)
     return pending

@@ -60,12 +60,25 @@ def jdbc_options(
     }
 
 
+def declared_names(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rename columns to the declared names they match without regard to case: some databases
+    report unquoted names in upper case."""
+    names = {f.name.lower(): f.name for f in schema.fields}
+    return df.toDF(*[names.get(c.lower(), c) for c in df.columns])
+
+
+def _declared(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    df = declared_names(df, schema)
+    schemas.check_schema(df.schema, schema, table)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def jdbc_scan(
     spark: SparkSession,
     url: str,
     table: str = "matchup_scoring_period_player",
     schema: T.StructType = schemas.PLAYER_SCORE,
-    column: str = "team_id",
+    column: str | None = "team_id",
     num_partitions: int = 64,
     bounds: tuple[int, int] | None = None,
     properties: dict | None = None,
@@ -74,12 +87,14 @@ def jdbc_scan(
 
     The default split column is team_id: team ids are spread over a wide range and each team
     holds a bounded roster, while splitting on league_id would put the largest league into
-    one task.
+    one task. Without a column, one task reads the table.
     """
     props = properties or {}
+    if column is None:
+        plain = {"url": url, "dbtable": table, "customSchema": custom_schema(schema), "preferTimestampNTZ": "true", **props}
+        return _declared(spark.read.format("jdbc").options(**plain).load(), schema, table)
     lower, upper = bounds if bounds is not None else split_bounds(spark, url, table, column, props)
     df = spark.read.format("jdbc").options(
         **jdbc_options(url, table, schema, column, lower, upper, num_partitions, properties=props)
     ).load()
-    schemas.check_schema(df.schema, schema, table)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _declared(df, schema, table)

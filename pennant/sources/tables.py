@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import schemas
+from pennant.sources.jdbc import jdbc_scan
 
+# Columns that split a table's JDBC read into ranges; the others are read by one task each.
+SPLIT_COLUMNS = {
+    "team": "team_id",
+    "player": "player_id",
+    "matchup": "home_team_id",
+    "matchup_scoring_period_team": "team_id",
+    "matchup_scoring_period_player": "team_id",
+}
 
 # Stored files already checked in this process: (path, modification time) -> True.
 _CHECKED: dict[tuple[str, int], bool] = {}
@@ -22,12 +31,18 @@ def _modified(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read table `name` (`<tables_dir>/<name>.parquet`) as its declared schema.
 
+    `tables_dir` may also be the `jdbc:` url of a database that holds the tables.
+
     The stored schema is checked against the declaration once per file version (inferring
     it runs a small job); later reads use the declared schema directly. The declared columns
     are projected and cast in declared order; the projection is lazy, so a query that needs
     two columns still reads only those two from Parquet.
     """
     declared = schemas.TABLES[name]
+    if tables_dir.startswith("jdbc:"):
+        if name in SPLIT_COLUMNS:
+            return jdbc_scan(spark, tables_dir, name, declared, SPLIT_COLUMNS[name])
+        return jdbc_scan(spark, tables_dir, name, declared, column=None)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if check:
         key = (path, _modified(spark, path))

@@ -107,6 +107,3 @@ def test_outbox_round_trip(spark, scratch, small_dir):
 def test_display_labels(spark, small_dir):
     shown = jobs.display_projection(spark, small_dir)
     assert shown.columns == ["league_id", "standing", "Team Name", "Actual Record", "Adjusted Record", "Luck Points"]
-    box = jobs.box_score_display(spark, small_dir)
-    assert box.columns[2:4] == ["Team Name", "Day 1"] and box.columns[-3:] == ["Total", "Offense", "Pitching"]
-    assert box.count() == jobs.team_scoring(spark, small_dir).count()

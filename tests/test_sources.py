@@ -43,7 +43,7 @@ def test_jdbc_options():
     assert "points DECIMAL(12,2)" in opts["customSchema"]
 
 
-@pytest.mark.parametrize("name", ["week_matchups", "current_week", "player_weekly"])
+@pytest.mark.parametrize("name", ["week_matchups", "current_week", "player_weekly", "luck_chart"])
 def test_stored_queries_match_the_jobs(spark, odd_dir, name):
     assert name in stored_names()
     stored = jobs.named_query(spark, odd_dir, name)
