@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennant.llm.arrow import map_rows
+from pennant.llm.arrow import map_rows, small
 from pennant.llm.text import GOLDEN, mix
+from pennant.session import materialize
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
@@ -70,8 +71,13 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_r
     Rows with a NULL text or language are left out. The model has `size` numbers per language.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
+    # Texts whose hash is too large to be among the first are left out before any text moves: of a
+    # language with n texts, about three times `max_rows` go on.
+    sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    likely = F.col("place").cast("double") <= 2.0**64 * F.least(F.lit(1.0), 3 * max_rows / F.col("n")) - 2.0**63
+    near = rows.withColumn("place", F.xxhash64("text")).join(small(sizes, sizes.count()), "lang").where(likely)
     first = Window.partitionBy("lang").orderBy("place")
-    sample = rows.withColumn("place", F.xxhash64("text")).withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= max_rows)
+    sample = near.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= max_rows)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.zeros(size)
