@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from pennant.llm.arrow import map_rows, small
 from pennant.llm.text import GOLDEN, mix
 from pennant.session import materialize
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")  # "²" and "½" are no letters
 UNKNOWN = "und"
 
 

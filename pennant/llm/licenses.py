@@ -39,6 +39,8 @@ CUE = r"(?i)licen[cs]e|rights reserved|permission is hereby|redistribut|public d
 LEGAL = re.compile(r"licen[cs]|rights|permission|permit|redistribut|domain|copyright|software|warrant|liab|condition|modif|version|files?\b|©", re.I)
 FIRST = re.compile(CUE)
 WORD = re.compile(r"\w+(?:\.\d+)*")
+LINE = re.compile(r"\n")
+SENTENCE = re.compile(r"(?<=[\w.]\w[.!?])\s+")  # not after "v."
 
 
 @lru_cache(maxsize=4)
@@ -52,21 +54,47 @@ def _known(templates: tuple[tuple[str, str], ...]) -> tuple:
     return zstandard.ZstdCompressor(**plain), primed
 
 
-def blocks(text: str) -> list[tuple[int, str]]:
-    """(start, text) of the runs of lines with legal words that hold a cue."""
-    out, start, run = [], 0, []
-    for line in [*text.split("\n"), ""]:
-        if LEGAL.search(line):
-            run.append((start, line))
-        elif run:
-            block = "\n".join(x for _, x in run)
-            if FIRST.search(block):
-                out.append((run[0][0], block))
-            run = []
-        start += len(line) + 1
+def runs(text: str, separator: re.Pattern) -> list[tuple[int, str]]:
+    """(start, text) of the runs of consecutive parts with legal words that hold a cue."""
+    out, start, first = [], 0, None
+    ends = [(m.start(), m.end()) for m in separator.finditer(text)]
+    for end, following in [*ends, (len(text), None)]:
+        legal = LEGAL.search(text, start, end)
+        if legal and first is None:
+            first = start
+        if legal:
+            last = end
+        if first is not None and (not legal or following is None):
+            if FIRST.search(text, first, last):
+                out.append((first, text[first:last]))
+            first = None
+        start = following
     return out
 
 
+def single(text: str, separator: re.Pattern) -> list[tuple[int, str]]:
+    """(start, text) of each part that holds a cue."""
+    starts = [0, *[m.end() for m in separator.finditer(text)]]
+    ends = [*[m.start() for m in separator.finditer(text)], len(text)]
+    return [(a, text[a:b]) for a, b in zip(starts, ends, strict=True) if FIRST.search(text, a, b)]
+
+
+def notices(text: str, templates: tuple[tuple[str, str], ...]) -> list[tuple[int, str, tuple]]:
+    """(start, text, match) of the text's notices.
+
+    Runs of legal lines are tried first. What matches no template is tried line by line, then by
+    runs of sentences and by sentence, so a notice within a long paragraph is found too.
+    """
+    steps = ((runs, LINE), (single, LINE), (runs, SENTENCE), (single, SENTENCE))
+    out, left = [], [(0, text)]
+    for cut, separator in steps:
+        parts = [(start + at, part) for start, block in left for at, part in cut(block, separator)]
+        tried = [(start, part, identify(part, templates)) for start, part in parts]
+        out += [x for x in tried if x[2]]
+        left = [(start, part) for start, part, match in tried if not match]
+    return sorted(out, key=lambda x: x[0])
+
+
 def identify(block: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, finalists: int = 4, differing: float = 0.25) -> tuple | None:
     """(licence, saving, missing words, added words) of a block, or None.
 
@@ -75,10 +103,13 @@ def identify(block: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, fin
     are at most `differing` of the words of the template or the block, whichever is longer.
     """
     plain, primed = _known(templates)
+    words = WORD.findall(block.lower())
+    if len(words) * (1 - differing) > max((len(wording) for _, wording, _ in primed), default=0):
+        return None  # has too many words besides any template's
     raw = block.encode("utf-8", "surrogatepass")
     alone = len(plain.compress(raw))
     ranked = sorted(((1 - len(c.compress(raw)) / alone, -i) for i, (_, _, c) in enumerate(primed)), reverse=True)
-    found, words = [], WORD.findall(block.lower())
+    found = []
     for saving, i in ranked[:finalists]:
         name, wording, _ = primed[-i]
         changes = [x for x in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if x[0] != "equal"]
@@ -96,22 +127,14 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """Licence notices of all texts, one row each.
 
     Returns `doc_id`, `license`, `start` and `length` (characters), `saving`, `missing` and `added`
-    words against the template's wording; both are empty for an exact notice. Lines of a notice
-    that match no template as a whole are tried one by one. Texts without a notice, NULL and empty
-    texts give no row.
+    words against the template's wording; both are empty for an exact notice. Texts without a
+    notice, NULL and empty texts give no row.
     """
 
     def scan(ids: list, texts: list) -> list[list]:
         rows = []
         for doc, text in zip(ids, texts, strict=True):
-            for start, block in blocks(text):
-                tried = [(start, block, identify(block, templates))]
-                if tried[0][2] is None and "\n" in block:
-                    tried = []
-                    for line in block.split("\n"):
-                        tried.append((start, line, identify(line, templates) if FIRST.search(line) else None))
-                        start += len(line) + 1
-                rows += [(doc, x[0], at, len(part), *x[1:]) for at, part, x in tried if x]
+            rows += [(doc, match[0], start, len(part), *match[1:]) for start, part, match in notices(text, templates)]
         return [list(c) for c in zip(*rows, strict=True)] if rows else [[] for _ in range(7)]
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(CUE))

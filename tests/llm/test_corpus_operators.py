@@ -152,9 +152,12 @@ def test_licenses(spark, docs, empty):
         "Text\nThis work is licensed under the GNU General Public License, version 2.",
         "© 2021 Someone\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software",
         "Her driving licence expired and she drove home without it again.",
+        prose(3, 3000) + ". This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. " + prose(4, 3000) + ". All rights reserved. " + prose(5),
     ]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r["doc_id"]: r for r in licenses.find_licenses(table).collect()}
+    rows = licenses.find_licenses(table).collect()
+    assert [(r["license"], r["added"]) for r in rows if r["doc_id"] == 5] == [("MPL-2.0", []), ("all-rights-reserved", [])]
+    found = {r["doc_id"]: r for r in rows if r["doc_id"] != 5}
     assert {k: r["license"] for k, r in found.items()} == {0: "MIT", 1: "all-rights-reserved", 2: "GPL-2.0", 3: "MIT"}
     assert texts[0][found[0]["start"] :][: found[0]["length"]] == "Released under the MIT License."
     assert found[0]["missing"] == found[0]["added"] == []
@@ -250,11 +253,11 @@ def test_languages_and_mixtures(spark, docs, empty):
 
     one, two = ["ka", "lo", "mi"], ["stra", "ück", "ent"]
     rows = [(i, text(i, [one if i % 2 else two]), "xx" if i % 2 else "yy") for i in range(120)]
-    table = spark.createDataFrame([*rows, (500, None, "xx"), (501, "ka", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (500, None, "xx"), (501, "ka", None), (502, "² ½ 12 _!", "xx")], "doc_id long, text string, lang string")
     model = languages.train(table.where("doc_id < 80 OR doc_id >= 500"))
     found = {r["doc_id"]: r for r in languages.identify(table, model).collect()}
     assert all(found[i]["lang_pred"] == ("xx" if i % 2 else "yy") and found[i]["score"] == 1 for i in range(80, 120))
-    assert (found[500]["lang_pred"], found[500]["score"]) == ("und", 0)
+    assert all((found[i]["lang_pred"], found[i]["score"]) == ("und", 0) for i in (500, 502))
     assert [name for name, _ in model.mixture(text(1, [one, one, two]))] == ["xx", "yy"]
     assert languages.identify(docs, model).count() == docs.count()
     assert languages.identify(docs, languages.train(empty)).where("lang_pred != 'und'").count() == 0
