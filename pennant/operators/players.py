@@ -123,12 +123,16 @@ def position_totals(weekly: DataFrame) -> DataFrame:
 
 def season_player_totals(player_score: DataFrame, matchup: DataFrame) -> DataFrame:
     """Season active points per (league_id, team_id, player_id, position) with num_days
-    (distinct days) and num_weeks (distinct weeks)."""
+    (distinct days) and num_weeks (distinct weeks).
+
+    Days and weeks are gathered as sets, which a season's calendar bounds; two distinct counts
+    would copy every row for each of them.
+    """
     rows = _active_with_week(player_score, matchup, None)
     return rows.groupBy("league_id", "team_id", "player_id", "position").agg(
         F.sum("points").cast(TOTAL).alias("point_total"),
-        F.count_distinct("scoring_period_id").alias("num_days"),
-        F.count_distinct("week_num").alias("num_weeks"),
+        F.size(F.collect_set("scoring_period_id")).cast("bigint").alias("num_days"),
+        F.size(F.collect_set("week_num")).cast("bigint").alias("num_weeks"),
     )
 
 

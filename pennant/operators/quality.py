@@ -87,18 +87,23 @@ def schedule_check(matchup: DataFrame) -> DataFrame:
     )
 
 
-def _unmatched(
-    rows: DataFrame, source: str, ref_col: str, keys: list[str], dimension: DataFrame, dim_keys: list[str]
-) -> DataFrame:
-    cited = rows.where(F.col(ref_col).isNotNull()).groupBy("league_id", *keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    dim = dimension.select(*[F.col(d).alias(k) for d, k in zip(dim_keys, keys)]).distinct()
-    missing = cited.join(dim, keys, "left_anti")
-    return missing.select(
-        F.lit(source).alias("source_table"),
-        F.lit(ref_col).alias("ref_column"),
-        "league_id",
-        F.col(ref_col).alias("ref_id"),
-        "n_rows",
+def _cited(rows: DataFrame, source: str, references: dict[str, str]) -> DataFrame:
+    """How many rows of each league cite each id, for all `references` (column -> kind of row it
+    names) in one pass over the table. Ids of games count within their league."""
+    refs = [
+        F.struct(F.lit(column).alias("ref_column"), F.lit(kind).alias("kind"), F.col(column).alias("ref_id"))
+        for column, kind in references.items()
+    ]
+    cited = rows.select("league_id", F.explode(F.array(*refs)).alias("_ref")).select("league_id", "_ref.*")
+    return (
+        cited.where(F.col("ref_id").isNotNull() | (F.col("kind") == "game"))
+        .groupBy("ref_column", "kind", "league_id", "ref_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(
+            F.lit(source).alias("source_table"),
+            "*",
+            F.when(F.col("kind") == "game", F.col("league_id")).otherwise(F.lit(0)).alias("scope"),
+        )
     )
 
 
@@ -107,29 +112,22 @@ def unmatched_references(
 ) -> DataFrame:
     """Ids cited by games and score rows with no team, player or game row, and how many rows
     cite each: (source_table, ref_column, league_id, ref_id, n_rows)."""
-    checks = [
-        _unmatched(matchup, "matchup", "home_team_id", ["home_team_id"], team, ["team_id"]),
-        _unmatched(matchup, "matchup", "away_team_id", ["away_team_id"], team, ["team_id"]),
+    cited = [
+        _cited(matchup, "matchup", {"home_team_id": "team", "away_team_id": "team"}),
+        _cited(team_score, "matchup_scoring_period_team", {"team_id": "team", "matchup_id": "game"}),
+        _cited(
+            player_score,
+            "matchup_scoring_period_player",
+            {"team_id": "team", "matchup_id": "game", "player_id": "player"},
+        ),
     ]
-    for name, rows in (("matchup_scoring_period_team", team_score), ("matchup_scoring_period_player", player_score)):
-        checks.append(_unmatched(rows, name, "team_id", ["team_id"], team, ["team_id"]))
-        game_keys = matchup.select(F.col("league_id").alias("_league"), "matchup_id")
-        cited = rows.groupBy("league_id", "matchup_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        missing = cited.join(
-            game_keys,
-            (F.col("league_id") == F.col("_league")) & (cited["matchup_id"] == game_keys["matchup_id"]),
-            "left_anti",
-        )
-        checks.append(
-            missing.select(
-                F.lit(name).alias("source_table"),
-                F.lit("matchup_id").alias("ref_column"),
-                "league_id",
-                F.col("matchup_id").alias("ref_id"),
-                "n_rows",
-            )
-        )
-    checks.append(
-        _unmatched(player_score, "matchup_scoring_period_player", "player_id", ["player_id"], player, ["player_id"])
+    known = [
+        team.select(F.lit("team").alias("kind"), F.lit(0).cast("bigint").alias("scope"), F.col("team_id").alias("ref_id")),
+        player.select(F.lit("player"), F.lit(0).cast("bigint"), "player_id"),
+        matchup.select(F.lit("game"), "league_id", "matchup_id"),
+    ]
+    return (
+        reduce(DataFrame.unionByName, cited)
+        .join(reduce(DataFrame.union, known), ["kind", "scope", "ref_id"], "left_anti")
+        .select("source_table", "ref_column", "league_id", "ref_id", "n_rows")
     )
-    return reduce(DataFrame.unionByName, checks)

@@ -89,3 +89,14 @@ def test_plan_has_no_python_and_is_compiled(spark, small_dir, name):
         # no window or aggregate gathers all rows into one partition; the recipient string's
         # last step joins one text per range and is the only single-partition step
         assert "SinglePartition" not in final
+
+
+def test_reference_check_reads_each_score_table_once(spark, small_dir):
+    plan = jobs.unmatched_references(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in plan.splitlines() if "Relation [" in line]
+    assert sum("lineup_slot_id" in line for line in relations) == 1
+    assert sum("scoring_period_id" in line and "lineup_slot_id" not in line for line in relations) == 1
+
+
+def test_season_totals_do_not_copy_rows_for_their_counts(spark, small_dir):
+    assert "Expand" not in jobs.season_player_totals(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
