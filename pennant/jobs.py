@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from pennant import config
 from pennant.functions import columns as C
-from pennant.operators import boxscore, filters, joins, players, quality, standings, subscribers, weeks
+from pennant.operators import boxscore, corrections, filters, forecast, joins, lineups, market, players, playoffs
+from pennant.operators import quality, standings, subscribers, weeks
 from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
 from pennant.session import materialize, new_run_folder
 from pennant.sources import jdbc, stored_queries
+from pennant.sources.snapshot import take_snapshot
 from pennant.sources.subscribers import conform_subscribers, write_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
+from pennant.sources.versions import new_version
 from pennant.streaming import jobs as streams
 
 Leagues = Sequence[int] | None
@@ -602,7 +605,7 @@ def jdbc_scan(
 def named_query(
     spark: SparkSession,
     tables_dir: str,
-    name: str = "week_matchups",
+    name: str = "matchup",
     league_ids: Leagues = None,
     week: int | None = None,
 ) -> DataFrame:
@@ -610,6 +613,93 @@ def named_query(
     return stored_queries.run_named_query(spark, _tables(spark, tables_dir), name, league_ids, week)
 
 
+def stored_query_batch(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, target: str | None = None) -> DataFrame:
+    """Run and store every stored query for each league's current week; return the row counts.
+    Without `target`, a fresh folder under the checkpoint root is used."""
+    t = _tables(spark, tables_dir, league_ids)
+    return stored_queries.run_all(spark, t, weeks.current_week(t.team_score, t.matchup), target or new_run_folder(spark, "stored_queries"))
+
+
+def database_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the source tables (a folder or a `jdbc:` url) and return how many rows arrived.
+    Without `target`, a fresh folder under the checkpoint root is used."""
+    return take_snapshot(spark, tables_dir, target or new_run_folder(spark, "snapshot"))
+
+
+# Corrections -------------------------------------------------------------------------------
+
+
+def player_score_conform(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, target: str | None = None) -> DataFrame:
+    """Write the clean player score table, partitioned by week, and the unusable rows with their
+    reason; return the clean table as stored. Each run writes a new version under `target` (by
+    default a fresh folder under the checkpoint root)."""
+    t = _tables(spark, tables_dir, league_ids)
+    folder = new_version(spark, target or new_run_folder(spark, "player_scores"))
+    checked = corrections.check_player_scores(t.player_score, t.matchup, t.team, t.player)
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejected.parquet")
+    clean = corrections.latest_versions(checked)
+    clean.repartition("week_num", F.pmod(F.xxhash64("team_id"), F.lit(64))).write.partitionBy("week_num").parquet(f"{folder}/player_score.parquet")
+    return spark.read.schema(clean.schema).parquet(f"{folder}/player_score.parquet").select(*clean.columns)
+
+
+def restated_results(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Games whose winner changes once scores are summed from the clean player scores."""
+    t = _tables(spark, tables_dir, league_ids)
+    clean = corrections.latest_versions(corrections.check_player_scores(t.player_score, t.matchup, t.team, t.player))
+    return corrections.restated_results(clean, t.team_score, t.matchup, weeks.current_week(t.team_score, t.matchup))
+
+
+# Season outlook ----------------------------------------------------------------------------
+
+
+def expected_wins(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Wins each team would expect against an average opponent, next to its actual wins."""
+    return standings.expected_wins(_outcomes(_tables(spark, tables_dir, league_ids)))
+
+
+def _race(t: Tables) -> tuple[DataFrame, DataFrame]:
+    settings = materialize(playoffs.race_settings(t.league, weeks.current_week(t.team_score, t.matchup)))
+    return playoffs.playoff_picture(_outcomes(t), settings), settings
+
+
+def playoff_picture(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Standing, games back of the last playoff place and weeks left of each team."""
+    return _race(_tables(spark, tables_dir, league_ids))[0]
+
+
+def playoff_odds(spark: SparkSession, tables_dir: str, league_ids: Leagues = None, runs: int = playoffs.RUNS) -> DataFrame:
+    """Each team's chance of reaching the playoffs, from simulated remaining games."""
+    t = _tables(spark, tables_dir, league_ids)
+    picture, settings = _race(t)
+    scores = standings.weekly_rows(t.team_score, t.matchup, t.team).select("league_id", "team_id", "week_num", "points")
+    return playoffs.playoff_odds(picture, scores, t.matchup, settings, runs)
+
+
+def score_forecast(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Forecast mean daily points of every team for the coming week and for past ones."""
+    t = _tables(spark, tables_dir, league_ids)
+    return forecast.score_forecast(t.team_score, t.matchup, _report_weeks(t))
+
+
+def optimal_lineup_gap(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Points an ideal lineup would have scored, next to those of the actual one."""
+    t = _tables(spark, tables_dir, league_ids)
+    return lineups.optimal_lineup_gap(t.player_score, t.matchup, t.lineup_slot, t.eligibility)
+
+
+def player_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of leagues that roster and start each player, week by week."""
+    t = _tables(spark, tables_dir)
+    return market.player_ownership(materialize(market.league_player_weeks(t.player_score, t.matchup)))
+
+
+def free_agents(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    """Each league's k best players of its current week that are on none of its rosters."""
+    t = _tables(spark, tables_dir)
+    rostered = materialize(market.league_player_weeks(t.player_score, t.matchup))
+    return market.free_agents(rostered, t.player, _report_weeks(t), k)
+
+
 # Streams -----------------------------------------------------------------------------------
 
 

@@ -271,6 +271,30 @@ def head_to_head_records(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def expected_wins(outcomes: DataFrame) -> DataFrame:
+    """Season record of each team against every other score of its league's weeks, the wins it
+    would expect against an average opponent, and its actual wins (ties count half).
+
+    Scores are counted per distinct value, so no score is paired with all others. Rows with NULL
+    points are left out.
+    """
+    rows = outcomes.where(F.col("points").isNotNull()).select("league_id", "team_id", "week_num", "points", "wins", "ties")
+    counts = rows.groupBy("league_id", "week_num", "points").agg(F.count(F.lit(1)).alias("_same"))
+    week = Window.partitionBy("league_id", "week_num")
+    lower = F.sum("_same").over(week.orderBy("points").rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.select("*", F.coalesce(lower, F.lit(0)).alias("_lower"), F.sum("_same").over(week).alias("_all"))
+    placed = salted_join(rows, counts, ["league_id", "week_num", "points"], salt_by=["team_id"])
+    tied, others = F.col("_same") - 1, F.col("_all") - 1
+    expected = F.when(others > 0, (F.col("_lower") + tied / 2) / others).otherwise(0.0)
+    return placed.groupBy("league_id", "team_id").agg(
+        F.sum("_lower").alias("all_play_wins"),
+        F.sum(F.col("_all") - F.col("_lower") - F.col("_same")).alias("all_play_losses"),
+        F.sum(tied).alias("all_play_ties"),
+        F.sum(expected).alias("expected_wins"),
+        (F.sum("wins") + F.sum("ties") / 2).alias("actual_wins"),
+    )
+
+
 def win_streaks(outcomes: DataFrame) -> DataFrame:
     """Current and longest streaks per team from its weekly results.
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables and a check that a loaded table conforms."""
+"""Declared schemas of the input tables and a check that a loaded table conforms."""
 
 from __future__ import annotations
 
@@ -67,7 +67,31 @@ EMAIL_LIST = T.StructType(
     ]
 )
 
-# Table name -> declared schema, in the order the tables are documented.
+LEAGUE = T.StructType(
+    [
+        T.StructField("league_id", T.LongType(), False),
+        T.StructField("playoff_teams", T.IntegerType()),
+        T.StructField("regular_season_weeks", T.IntegerType()),
+    ]
+)
+
+LINEUP_SLOT = T.StructType(
+    [
+        T.StructField("league_id", T.LongType(), False),
+        T.StructField("lineup_slot_id", T.IntegerType(), False),
+        T.StructField("num_places", T.IntegerType(), False),
+    ]
+)
+
+ELIGIBILITY = T.StructType(
+    [
+        T.StructField("league_id", T.LongType(), False),
+        T.StructField("player_id", T.LongType(), False),
+        T.StructField("lineup_slot_id", T.IntegerType(), False),
+    ]
+)
+
+# The recap's own tables: table name -> declared schema, in the order the tables are documented.
 TABLES = {
     "team": TEAM,
     "player": PLAYER,
@@ -77,6 +101,9 @@ TABLES = {
     "email_list": EMAIL_LIST,
 }
 
+# League settings, needed only by the playoff and lineup analyses.
+SETTINGS = {"league": LEAGUE, "league_lineup_slot": LINEUP_SLOT, "player_eligibility": ELIGIBILITY}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds one of an incompatible type."""
@@ -98,8 +125,8 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def check_schema(stored: T.StructType, declared: T.StructType, table: str) -> None:
-    """Raise SchemaMismatch unless every declared column is present with a compatible type."""
-    by_name = {f.name: f.dataType for f in stored.fields}
+    """Raise SchemaMismatch unless every declared column is present, in any case, with a compatible type."""
+    by_name = {f.name.lower(): f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
         if field.name not in by_name:

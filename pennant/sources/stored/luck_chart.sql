@@ -1,4 +1,4 @@
--- The standings as the recap shows them.
+-- Season records and luck score per team.
 -- :league_ids (array, NULL for all leagues), :week is unused.
 WITH weekly AS (
   SELECT f.league_id, f.team_id, t.team_name, m.matchup_period_id AS week_num, f.points,
@@ -44,12 +44,5 @@ WITH weekly AS (
     CAST(SUM(luck_wins) AS BIGINT) AS luck_wins, CAST(SUM(luck_losses) AS BIGINT) AS luck_losses,
     CAST(SUM(luck_ties) AS BIGINT) AS luck_ties, CAST(SUM(luck_pts) AS BIGINT) AS luck_pts
   FROM lucky GROUP BY league_id, team_id, team_name
-), ordered AS (
-  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY league_id ORDER BY wins DESC, team_id ASC) AS INTEGER) AS standing
-  FROM standings
 )
-SELECT league_id, standing, team_id, team_name,
-  CAST(wins AS STRING) || '-' || CAST(losses AS STRING) || '-' || CAST(ties AS STRING) AS actual_record,
-  CAST(luck_wins AS STRING) || '-' || CAST(luck_losses AS STRING) || '-' || CAST(luck_ties AS STRING) AS adjusted_record,
-  luck_pts AS luck_points
-FROM ordered
+SELECT league_id, team_id, team_name, wins, losses, ties, luck_wins, luck_losses, luck_ties, luck_pts FROM standings

@@ -10,9 +10,9 @@ WITH days AS (
   SELECT league_id, COALESCE(CAST(:week AS INT), MAX(CASE WHEN num_days >= 7 THEN week_num END)) AS week_num
   FROM days GROUP BY league_id
 )
-SELECT f.league_id, c.week_num, f.team_id, t.team_name, f.scoring_period_id,
-       CAST(ROW_NUMBER() OVER (PARTITION BY f.league_id, f.team_id ORDER BY f.scoring_period_id, f.points) AS INT) AS day_of_week,
-       f.points
+SELECT f.league_id, c.week_num,
+       CAST(ROW_NUMBER() OVER (PARTITION BY f.league_id, f.team_id ORDER BY f.scoring_period_id NULLS LAST, f.points NULLS LAST) AS INT) AS day_of_week,
+       f.team_id, t.team_name, f.points AS point_total
 FROM matchup_scoring_period_team f
 JOIN matchup m ON f.league_id = m.league_id AND f.matchup_id = m.matchup_id
 JOIN chosen c ON c.league_id = m.league_id AND c.week_num = m.matchup_period_id

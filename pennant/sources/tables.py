@@ -1,4 +1,4 @@
-"""Reading the six recap tables with their declared schemas."""
+"""Reading the input tables with their declared schemas."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
     are projected and cast in declared order; the projection is lazy, so a query that needs
     two columns still reads only those two from Parquet.
     """
-    declared = schemas.TABLES[name]
+    declared = (schemas.TABLES | schemas.SETTINGS)[name]
     if tables_dir.startswith("jdbc:"):
         if name in SPLIT_COLUMNS:
             return jdbc_scan(spark, tables_dir, name, declared, SPLIT_COLUMNS[name])
@@ -54,9 +54,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
 
 
 class Tables:
-    """The six inputs of the recap, each read (and checked) on first use.
+    """The inputs of the analyses, each read (and checked) on first use.
 
-    Attributes: team, player, matchup, team_score, player_score, email_list. Reading lazily
+    Attributes: team, player, matchup, team_score, player_score, email_list, and the league settings
+    league, lineup_slot and eligibility. Reading lazily
     keeps a query from touching tables it does not need. `restrict` narrows the league-keyed
     tables to some leagues, a filter that reaches the Parquet scan.
     """
@@ -68,8 +69,11 @@ class Tables:
         "team_score": "matchup_scoring_period_team",
         "player_score": "matchup_scoring_period_player",
         "email_list": "email_list",
+        "league": "league",
+        "lineup_slot": "league_lineup_slot",
+        "eligibility": "player_eligibility",
     }
-    _LEAGUE_KEYED = ("matchup", "team_score", "player_score")
+    _LEAGUE_KEYED = ("matchup", "team_score", "player_score", "league", "lineup_slot", "eligibility")
 
     def __init__(self, spark: SparkSession, tables_dir: str, check: bool = True, league_ids=None):
         self._spark = spark
@@ -97,5 +101,5 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, tables_dir: str, check: bool = True, league_ids=None) -> Tables:
-    """The six tables under `tables_dir`, each checked against its declared schema when read."""
+    """The tables under `tables_dir`, each checked against its declared schema when read."""
     return Tables(spark, tables_dir, check, league_ids)

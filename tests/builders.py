@@ -18,6 +18,9 @@ ATTR_TABLE = {
     "team_score": "matchup_scoring_period_team",
     "player_score": "matchup_scoring_period_player",
     "email_list": "email_list",
+    "league": "league",
+    "lineup_slot": "league_lineup_slot",
+    "eligibility": "player_eligibility",
 }
 
 
@@ -39,9 +42,9 @@ def daily_player(league, matchup_id, team_id, player_id, day, slot, points, agg=
 
 def write_tables(spark: SparkSession, folder: str, **rows) -> str:
     """Write each table named by a keyword (team, player, matchup, team_score, player_score,
-    email_list) to `<folder>/<table>.parquet`; tables not given are written empty."""
+    email_list, league, lineup_slot, eligibility) to `<folder>/<table>.parquet`; tables not given are written empty."""
     for attr, table in ATTR_TABLE.items():
-        schema = schemas.TABLES[table]
+        schema = (schemas.TABLES | schemas.SETTINGS)[table]
         df = spark.createDataFrame(rows.get(attr, []), schema)
         df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
     return folder

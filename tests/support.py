@@ -11,7 +11,7 @@ from importlib import resources
 import duckdb
 from pyspark.sql import DataFrame
 
-from pennant.schemas import TABLES
+from pennant.schemas import SETTINGS, TABLES
 
 
 def sql_text(package: str, name: str) -> str:
@@ -32,7 +32,7 @@ def norm(value):
 
 def duck_result(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in [*TABLES, *SETTINGS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
