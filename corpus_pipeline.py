@@ -21,9 +21,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones, finds more likely good."""
+    """Documents that the classifier, trained on the labelled ones, scores as good (0.7 or more)."""
     model = classifier.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality")
-    return docs.withColumn("_score", classifier.score(F.col("text"), model)).where("_score >= 0.5").drop("_score")
+    return docs.withColumn("_score", classifier.score(F.col("text"), model)).where("_score >= 0.7").drop("_score")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
