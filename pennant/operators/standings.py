@@ -185,6 +185,11 @@ def luck_standings(outcomes: DataFrame) -> DataFrame:
     return with_luck_points(outcomes).groupBy("league_id", "team_id", "team_name").agg(*_season_sums())
 
 
+def week_results(outcomes: DataFrame) -> DataFrame:
+    """The same sums for each team's single weeks."""
+    return with_luck_points(outcomes).groupBy("league_id", "team_id", "team_name", "week_num").agg(*_season_sums())
+
+
 def season_records(outcomes: DataFrame) -> DataFrame:
     """As luck_standings, keyed by (league_id, team_id), with weeks_counted outcome rows."""
     return (

@@ -4,9 +4,10 @@
   streaming aggregation whose changed groups are logged per micro-batch.
 - current week: the set of days seen per league-week kept in streaming state; the latest
   complete week is read from the newest day count of each league-week.
-- luck standings: the median and the ranks of a week change with every late row, so they are
-  not incremental. Weekly rows are stored per batch, and each batch recomputes the standings
-  of the league buckets it touched, replacing only those buckets of the standings table.
+- luck standings: every late row changes the median and the ranks of its league's week, but no
+  other week's. Weekly rows are stored by batch and week; each batch reads only the weeks it
+  touched, works out the results of the touched league-weeks anew and logs them. The standings
+  are the sums of each league-week's newest results.
 
 Every job takes the stream's source folder (or glob), its static tables, a checkpoint folder
 for the query's progress and state, and an output folder.
@@ -22,11 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pennant import config, schemas
 from pennant.functions import columns as C
 from pennant.operators import standings, weeks
+from pennant.operators.skew import salted_join
 from pennant.streaming import changelog
 
-# League buckets of the standings table: a micro-batch recomputes only the buckets it touched.
-STANDINGS_BUCKETS = 64
-
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -145,13 +144,20 @@ WEEKLY_ROWS = T.StructType(
         T.StructField("agg_type", T.StringType()),
         T.StructField("points", schemas.POINTS),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("league_bucket", T.IntegerType()),
+        T.StructField("week_num", T.IntegerType()),
     ]
 )
 
-
-def league_bucket(league_id) -> F.Column:
-    return F.pmod(F.xxhash64(league_id), F.lit(STANDINGS_BUCKETS)).cast("int")
+WEEK_RESULTS = T.StructType(
+    [
+        T.StructField("league_id", T.LongType()),
+        T.StructField("team_id", T.LongType()),
+        T.StructField("team_name", T.StringType()),
+        T.StructField("week_num", T.IntegerType()),
+        *[T.StructField(c, T.LongType()) for c in standings.SUM_COLUMNS],
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def start_luck_standings(
@@ -166,49 +172,35 @@ def start_luck_standings(
 ) -> StreamingQuery:
     """Keep season luck standings current while team score rows arrive.
 
-    Each micro-batch (1) stores its weekly rows under its batch id, bucketed by league, and
-    (2) recomputes the standings of every league in the buckets it touched from all stored
-    rows of batches up to its own, replacing only those buckets of the standings table.
-    A replayed batch rewrites the same rows and the same buckets.
+    Each micro-batch (1) stores its weekly rows under its batch id, partitioned by week, and (2)
+    logs the results of every league-week it touched, from the rows of that week in batches up to
+    its own. Its cost follows the weeks that still get rows, not the length of the season. A
+    replayed batch rewrites the same rows and results. Rows of unscheduled games are left out.
     """
     rows = _source(spark, source, schemas.TEAM_SCORE, max_files)
     weekly = rows.where(F.col("agg_type") == config.WEEKLY).select(
         "league_id", "matchup_id", "team_id", "agg_type", "points"
     )
     base = output.rstrip("/")
-    store, table = f"{base}/weekly_rows", f"{base}/standings"
+    store, results = f"{base}/weekly_rows", f"{base}/week_results"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("league_bucket", league_bucket(F.col("league_id")))
-        changelog.write_batch(keyed, store, batch_id, ["league_bucket"])
+        changelog.write_batch(weeks.with_week(batch, matchup), store, batch_id, ["week_num"])
         stored = changelog.read_log(spark, store, WEEKLY_ROWS).where(F.col("batch_id") <= batch_id)
-        touched = keyed.select("league_bucket").distinct()
-        scope = stored.join(touched, "league_bucket", "left_semi")
-        result = standings.luck_standings(
-            standings.weekly_outcomes(standings.weekly_scoreboard(scope, matchup, team))
-        ).withColumn("league_bucket", league_bucket(F.col("league_id")))
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("league_bucket")
-            .parquet(table)
+        touched = stored.where(F.col("batch_id") == batch_id).select("league_id", "week_num").distinct()
+        touched_weeks = [r["week_num"] for r in touched.select("week_num").distinct().collect()]  # at most the calendar's
+        scope = salted_join(
+            stored.where(F.col("week_num").isin(touched_weeks)), touched, ["league_id", "week_num"], "left_semi", salt_by=["team_id"]
         )
+        outcomes = standings.season_outcomes(scope.drop("week_num", "batch_id"), matchup, team)
+        changelog.write_batch(standings.week_results(outcomes), results, batch_id)
 
     return _start(weekly, handle, checkpoint, "append", available_now)
 
 
-STANDINGS = T.StructType(
-    [
-        T.StructField("league_id", T.LongType()),
-        T.StructField("team_id", T.LongType()),
-        T.StructField("team_name", T.StringType()),
-        *[T.StructField(c, T.LongType()) for c in standings.SUM_COLUMNS],
-        T.StructField("league_bucket", T.IntegerType()),
-    ]
-)
-
-
 def luck_standings(spark: SparkSession, output: str) -> DataFrame:
-    """The standings table the stream keeps current."""
-    table = spark.read.schema(STANDINGS).parquet(f"{output.rstrip('/')}/standings")
-    return table.drop("league_bucket")
+    """The standings so far: each league-week's newest results, summed per team."""
+    log = changelog.read_log(spark, f"{output.rstrip('/')}/week_results", WEEK_RESULTS)
+    team = ["league_id", "team_id", "team_name"]
+    newest = changelog.latest(log, [*team, "week_num"], standings.SUM_COLUMNS)
+    return newest.groupBy(*team).agg(*[F.sum(c).alias(c) for c in standings.SUM_COLUMNS])

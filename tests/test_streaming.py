@@ -44,6 +44,25 @@ def test_stream_luck_standings_equals_batch(spark, odd_dir, scratch):
     _same(streams.luck_standings(spark, out), jobs.luck_standings(spark, odd_dir))
 
 
+def test_a_batch_logs_only_the_weeks_it_touches(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from pennant.sources.tables import load_tables
+    from pennant.streaming import jobs as streams
+
+    t = load_tables(spark, odd_dir)
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    games = t.matchup.select("league_id", "matchup_id", "matchup_period_id")
+    for early in (True, False):
+        part = games.where((F.col("matchup_period_id") < 5) == early)
+        t.team_score.join(part, ["league_id", "matchup_id"], "left_semi").select(*t.team_score.columns).coalesce(1).write.mode("append").parquet(src)
+        streams.start_luck_standings(spark, src, t.matchup, t.team, os.path.join(scratch, "ck"), out).awaitTermination()
+    log = spark.read.parquet(f"{out}/week_results").groupBy("batch_id").agg(F.min("week_num"), F.max("week_num")).orderBy("batch_id")
+    (_, _, early_last), (_, later_first, _) = log.collect()
+    assert early_last < 5 <= later_first
+    _same(streams.luck_standings(spark, out), jobs.luck_standings(spark, odd_dir))
+
+
 def test_stream_restart_resumes_without_double_counting(spark, odd_dir, scratch):
     from pennant.sources.tables import load_tables
     from pennant.streaming import jobs as streams
