@@ -12,11 +12,12 @@ from pennant.llm.text import GOLDEN, mix, windows
 K = 8  # characters in a k-mer; a power of two
 SKETCHES = 64
 FACTORS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
+LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def _numbered_kmers(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each k-mer with the number of its occurrence, and its place; a text shorter than
-    a k-mer is one k-mer."""
+def _numbered_kmers(text: str) -> np.ndarray:
+    """A hash of each k-mer with the number of its occurrence, in text order; a text shorter than a
+    k-mer is one k-mer."""
     codes = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + GOLDEN)
     if len(codes) < K:
         codes = windows(codes, len(codes)) + np.uint64(len(text))
@@ -25,13 +26,11 @@ def _numbered_kmers(text: str) -> tuple[np.ndarray, np.ndarray]:
         while size < K:
             codes = codes[:-size] * GOLDEN + codes[size:]
             size *= 2
-    count = len(codes)
-    low = np.uint64((1 << count.bit_length()) - 1)
-    joined = np.sort((mix(codes) & ~low) | np.arange(count, dtype=np.uint64))
-    value, place = joined & ~low, joined & low
-    number = np.arange(count)
+    place = np.argsort(codes, kind="stable")
+    value, number = codes[place], np.arange(len(codes))
     first = np.maximum.accumulate(np.where(np.append(True, value[1:] != value[:-1]), number, 0))
-    return mix(value + (number - first).astype(np.uint64) * GOLDEN), place
+    codes[place] = mix(value + (number - first).astype(np.uint64) * GOLDEN)
+    return codes
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -43,15 +42,15 @@ def fingerprint(text: str | None) -> np.ndarray:
     """
     if not text:
         return np.zeros(SKETCHES, np.uint32)
-    value, place = _numbered_kmers(text)
+    value = _numbered_kmers(text)
     first, second = np.empty(SKETCHES, np.int64), np.empty(SKETCHES, np.int64)
+    drawn = np.empty_like(value)
     for i, factor in enumerate(FACTORS):
-        drawn = value * factor
-        first[i] = drawn.argmin()
-        drawn[first[i]] = np.uint64(0xFFFFFFFFFFFFFFFF)
+        np.multiply(value, factor, out=drawn)
+        first[i] = least = drawn.argmin()
+        drawn[least] = LARGEST
         second[i] = drawn.argmin()
-    swap = place[first] > place[second]
-    a, b = value[np.where(swap, second, first)], value[np.where(swap, first, second)]
+    a, b = value[np.minimum(first, second)], value[np.maximum(first, second)]
     return ((mix(a * GOLDEN + b) >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)
 
 

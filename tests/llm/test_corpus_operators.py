@@ -216,6 +216,13 @@ def test_fingerprints(docs, empty):
     assert fingerprints.compare_texts(empty, ["lang"]).count() == 0
 
 
+def test_fingerprints_of_near_copies_of_any_length():
+    text = prose(1, 400)
+    for size in (250, 512, 700, 1020, 1030):  # k-mer counts around powers of two and away from them
+        near = fingerprints.likeness(fingerprints.fingerprint(text[:size]), fingerprints.fingerprint(text[: size + 15]))
+        assert near > 0.8, size
+
+
 def test_quality_rules_match_plain_counts(docs, empty):
     text = "a b c d e\na b c d e\nf # <g>\n\n"
     rows = docs.union(docs.limit(1).withColumn("doc_id", F.lit(900).cast("long")).withColumn("text", F.lit(text)))
