@@ -27,8 +27,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return duplicates.keep_one(docs, duplicates.near_duplicates(docs))
+    """One document of each group of near duplicates, which have a similarity of 0.8 or more."""
+    return duplicates.keep_one(docs, duplicates.near_duplicates(docs, percent=80))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

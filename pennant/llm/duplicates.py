@@ -25,14 +25,25 @@ from pennant.llm.text import GOLDEN, mix, shingle_set
 from pennant.session import materialize
 
 REGISTERS = 331  # a prime
-ROWS, BANDS = 8, 41
 RANK = np.uint64(54)
 STEPS = np.arange(REGISTERS, dtype=np.uint64) * GOLDEN
-# At similarity 0.85 no band agrees in 2 of a million pairs. A signature's estimate has a standard
-# deviation of 0.02 there, so one below the threshold by LEEWAY is no link.
+# The most pairs at the threshold that may agree in no band, as a share.
+MISSED = 3e-6
+# A signature's estimate has a standard deviation of 0.02 at similarities of 0.8 and more, and 0.028
+# at most, so one below the threshold by LEEWAY is no link.
 LEEWAY = 0.13
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Registers in a band and number of bands: the longest bands in which no more than `MISSED` of
+    the pairs with a similarity of `percent` are lost."""
+    for rows in range(REGISTERS, 1, -1):
+        bands = REGISTERS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return rows, bands
+    return 1, REGISTERS
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """SuperMinHash of each set as one byte per register (Ertl, 2017).
 
@@ -137,9 +148,10 @@ def _parts(df: DataFrame, member: str, parts: Column) -> DataFrame:
     )
 
 
-def _clusters(classes: DataFrame, least: float, most: int) -> DataFrame:
+def _clusters(classes: DataFrame, percent: int, most: int) -> DataFrame:
     """(node, root) of the classes that may be linked with another one."""
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + i * ROWS, ROWS)) for i in range(BANDS)])
+    (size, number), least = banding(percent), percent / 100 - LEEWAY
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + i * size, size)) for i in range(number)])
     buckets = classes.select("set_key", F.explode(bands).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = buckets.join(shared, "bucket").join(classes.select("set_key", "signature"), "set_key")
@@ -195,7 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         signed.where("set_key IS NOT NULL").groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    clusters = _clusters(classes, percent / 100 - LEEWAY, most)
+    clusters = _clusters(classes, percent, most)
     groups = components(_links(docs, classes, clusters, percent, most))
     members = groups.join(classes.select(F.col("set_key").alias("node"), "first_id"), "node")
     least = members.groupBy("root").agg(F.min("first_id").alias("least_id"))

@@ -72,6 +72,16 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_at_lower_thresholds(spark):
+    # 30 pairs that share 60 of 100 shingles; no band of 8 registers agrees in about half of them.
+    texts = [" ".join(f"{k}-{i}" for i in range(start, start + 84)) for k in range(30) for start in (0, 20)]
+    assert {len(shingles(a) & shingles(b)) for a, b in zip(texts[::2], texts[1::2], strict=True)} == {60}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = duplicates.near_duplicates(table, percent=60)
+    assert sorted(r["doc_id"] for r in found.where("kept").collect()) == list(range(0, 60, 2))
+    assert duplicates.near_duplicates(table, percent=61).where("kept").count() == 60
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(250, dtype=np.uint64), np.arange(50, 300, dtype=np.uint64)
     one, two = duplicates.signatures([a, b])

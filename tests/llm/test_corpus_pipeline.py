@@ -5,6 +5,13 @@ import os
 import corpus_pipeline
 
 
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(250)]
+    texts = [" ".join(words[start : start + 184]) for start in (0, 20, 61)]  # 160 of 200 shingles shared, then 139 of 221
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table, "").collect()) == [0, 2]
+
+
 def test_stages_in_turn(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
