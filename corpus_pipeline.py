@@ -32,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of small sources up to twice."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Every document, those of small sources up to twice, in the order of the mixture."""
+    return mixing.mix_sources(docs, max_repeats=2.0).orderBy("mix").select(*docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

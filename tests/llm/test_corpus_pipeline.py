@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from pennant.llm import mixing
 
 
 def test_near_copies_from_four_fifths_on_are_dropped(spark):
@@ -12,6 +13,13 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table, "").collect()) == [0, 2]
 
 
+def test_documents_are_in_the_order_of_the_mixture(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = sorted((tuple(r["mix"]), r["doc_id"]) for r in mixing.mix_sources(docs, max_repeats=2.0).select("mix", "doc_id").collect())
+    assert [r["doc_id"] for r in corpus_pipeline.source_mixing(spark, docs, folder).collect()] == [doc for _, doc in mixed]
+
+
 def test_stages_in_turn(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
