@@ -68,14 +68,16 @@ class Model:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 1000, size: int = 1 << 16, smoothing: float = 0.5) -> Model:
     """Count n-grams per language over at most `max_rows` of its texts, those with the least hash.
 
-    Rows with a NULL text or language are left out. The model has `size` numbers per language.
+    Copies of a text count once. Rows with a NULL text or language are left out. The model has `size` numbers per language.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     # Texts whose hash is too large to be among the first are left out before any text moves: of a
-    # language with n texts, about three times `max_rows` go on.
-    sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    # language with n distinct texts, about three times `max_rows` go on. An estimate of n is
+    # enough for that: it is off by a few percent.
+    rows = rows.withColumn("place", F.xxhash64("text"))
+    sizes = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")))
     likely = F.col("place").cast("double") <= 2.0**64 * F.least(F.lit(1.0), 3 * max_rows / F.col("n")) - 2.0**63
-    near = rows.withColumn("place", F.xxhash64("text")).join(small(sizes, sizes.count()), "lang").where(likely)
+    near = rows.join(small(sizes, sizes.count()), "lang").where(likely).dropDuplicates(["lang", "place"])
     first = Window.partitionBy("lang").orderBy("place")
     sample = near.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= max_rows)
 

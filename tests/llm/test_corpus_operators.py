@@ -280,6 +280,16 @@ def test_languages_and_mixtures(spark, docs, empty):
     assert languages.identify(docs, languages.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_made_up_mostly_of_copies(spark):
+    rows = [(f"{lang} {prose(i, 5)}", lang) for lang in ("xx", "yy") for i in range(40)]
+    copies = spark.range(20_000).select(F.lit("copied").alias("text"), F.lit("xx").alias("lang"))
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = languages.train(table.union(copies), max_rows=20)
+    assert model.languages == ["xx", "yy"]
+    once = languages.train(table.union(copies.limit(1)), max_rows=20)
+    assert (model.likelihood == once.likelihood).all()
+
+
 def test_crc_of_ids_is_that_of_little_endian_numbers(spark):
     raw = b"".join(i.to_bytes(4, "little") for i in (1, 50256, 0))
     assert spark.createDataFrame([(raw,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(raw)
