@@ -48,7 +48,7 @@ def _known(templates: tuple[tuple[str, str], ...]) -> tuple:
     """A plain compressor, and per template its name, its words and a compressor primed with it."""
     plain = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
     primed = [
-        (name, WORD.findall(wording.lower()), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **plain))
+        (name, WORD.findall(wording.lower()), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **plain))
         for name, wording in templates
     ]
     return zstandard.ZstdCompressor(**plain), primed
@@ -95,27 +95,29 @@ def notices(text: str, templates: tuple[tuple[str, str], ...]) -> list[tuple[int
     return sorted(out, key=lambda x: x[0])
 
 
-def identify(block: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, finalists: int = 4, differing: float = 0.25) -> tuple | None:
+def identify(block: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, differing: float = 0.25) -> tuple | None:
     """(licence, saving, missing words, added words) of a block, or None.
 
-    `saving` is the share of the compressed size that the template's wording takes off. Of the
-    `finalists` with the largest savings, the one with the fewest differing words wins, if these
-    are at most `differing` of the words of the template or the block, whichever is longer.
+    `saving` is the share of the compressed size that the template's wording takes off, both in
+    lower case. Of all templates that save anything, the one with the fewest differing words wins,
+    if these are at most `differing` of the words of the template or the block, whichever is longer.
     """
     plain, primed = _known(templates)
     words = WORD.findall(block.lower())
     if len(words) * (1 - differing) > max((len(wording) for _, wording, _ in primed), default=0):
         return None  # has too many words besides any template's
-    raw = block.encode("utf-8", "surrogatepass")
+    raw = block.lower().encode("utf-8", "surrogatepass")
     alone = len(plain.compress(raw))
-    ranked = sorted(((1 - len(c.compress(raw)) / alone, -i) for i, (_, _, c) in enumerate(primed)), reverse=True)
     found = []
-    for saving, i in ranked[:finalists]:
-        name, wording, _ = primed[-i]
+    for name, wording, compressor in primed:
+        saving = 1 - len(compressor.compress(raw)) / alone
+        # The lengths alone rule out most templates before their words are compared.
+        if saving <= 0 or abs(len(wording) - len(words)) > differing * max(len(wording), len(words)):
+            continue
         changes = [x for x in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if x[0] != "equal"]
         missing = [w for _, a, b, _, _ in changes for w in wording[a:b]]
         added = [w for _, _, _, a, b in changes for w in words[a:b]]
-        if saving > 0 and max(len(missing), len(added)) <= differing * max(len(wording), len(words)):
+        if max(len(missing), len(added)) <= differing * max(len(wording), len(words)):
             found.append((len(missing) + len(added), -saving, name, missing, added))
     if not found:
         return None

@@ -174,6 +174,13 @@ def test_licenses(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_in_any_case():
+    for name, wording in licenses.TEMPLATES:
+        for text in (wording, wording.lower(), wording.upper()):
+            found = licenses.identify(text)
+            assert found and (found[0], found[2], found[3]) == (name, [], []), text
+
+
 def test_url_rules_and_aliases(spark):
     table = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
     rules_table = spark.createDataFrame(table, "verdict string, host string, path string")
