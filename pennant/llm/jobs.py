@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm import classifier, duplicates, languages, licenses, mixing, packing, rules, urls
+from pennant.llm import classifier, collocations, duplicates, languages, licenses, mixing, packing, rules, search, urls, vectors
 
 # Verdict, host and path of the site rules.
 URL_RULES = (
@@ -73,3 +73,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = languages.train(docs.where(_fold("doc_id", 5) != 0))
     return languages.identify(docs, model).select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.93 or more to others of their label."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
