@@ -231,7 +231,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_id"
     groups = components(links.select("key", "root")).select(F.col("node").alias("key"), "root")
     known = classes.select("key", "first_id", "copies").join(counts, "key", "left").join(groups, "key", "left")
     known = materialize(known.select("key", "first_id", F.coalesce("root", "key").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    least_ids = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join below deals out both sides and a very large group can be split.
+    least_ids = materialize(known.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = materialize(known.join(least_ids, "root").select("key", "n_links", "component_id"))
     return rows.select("vec_id", "key").join(named, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
