@@ -4,11 +4,15 @@ Counts of word sequences are kept as sorted streams. The stream of sequences of
 their first words, is merged with the next shorter one, which gives the counts of all beginnings and,
 the other way round, of all extensions to the right. The same merge in order of the last words gives
 the counts of all endings and extensions to the left. No step looks a count up in a table in memory.
+
+Sequences are counted length by length. A bit map of bounded size tells which shorter ones are frequent,
+so most rare sequences are ruled out before they are counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -17,48 +21,80 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennant.llm.arrow import map_rows
+from pennant.llm.text import hashes, windows
 from pennant.session import materialize
 
 BREAK = b"."  # stands for all characters that end a piece; no word holds it
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 CHUNK_BYTES = 4_000_000  # text that a task counts at a time
-COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("times", pa.int64())])
+FILTER_BITS = 1 << 28  # 32 MB at most, however many sequences are frequent
+BUCKETS = 16  # parts of a language that are ranked on their own first
+
+
+@dataclass(frozen=True)
+class Filter:
+    """A set of word sequences of one length as a bit map: never misses one, may hold a few others."""
+
+    words: int
+    bits: np.ndarray
+
+    def holds(self, lang: str, tokens: np.ndarray) -> np.ndarray:
+        """For each place in a text of word hashes, whether the sequence there may be in the set."""
+        place = sequence_hashes(lang, tokens, self.words) % np.uint64(8 * len(self.bits))
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
 
+def sequence_hashes(lang: str, tokens: np.ndarray, words: int) -> np.ndarray:
+    return windows(tokens, words) ^ hashes([lang.encode()])[0]
 
-def _sequences(tokens: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct runs of 1 to `longest` words and their counts, for each length."""
+
+def frequent_filter(frequent: DataFrame, words: int) -> Filter:
+    """The filter of `frequent` (lang, phrase), 16 bits for each phrase up to `FILTER_BITS` in all."""
+    size = min(FILTER_BITS, max(1 << 15, 1 << (16 * frequent.count()).bit_length()))
+
+    def places(langs: list, phrases: list) -> list[list]:
+        found = [sequence_hashes(lang, hashes(phrase.encode().split(b" ")), words)[0] for lang, phrase in zip(langs, phrases, strict=True)]
+        return [[int(h) % size + 1 for h in found]]
+
+    bits = map_rows(frequent.select("lang", "phrase"), "bit long", places)
+    maps = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map"))
+    table = np.zeros((size >> 15, 4096), np.uint8)
+    for row in maps.collect():
+        table[row["bucket"] - 1] = np.frombuffer(row["map"], np.uint8)
+    return Filter(words, table.reshape(-1))
+
+
+def _runs(lang: str, tokens: list[bytes], words: int, known: Filter | None) -> tuple[pa.Array, np.ndarray]:
+    """Distinct runs of so many words, and their counts."""
     encoded = pa.array(tokens, pa.binary()).dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.string())
-    ids = encoded.indices.to_numpy()
-    words = np.array(encoded.dictionary.to_pylist(), object) != BREAK
-    places = np.flatnonzero(words[ids])  # where a run of the current length begins
+    vocabulary, ids = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    inside = np.array([w != BREAK for w in vocabulary], bool)[ids]
+    starts = np.lib.stride_tricks.sliding_window_view(inside, words).all(1) if len(ids) >= words else np.zeros(0, bool)
+    if known and len(starts):
+        held = known.holds(lang, hashes(vocabulary)[ids])
+        starts &= held[:-1] & held[1:]  # both the run without its last and that without its first word
+    places = np.flatnonzero(starts)
     codes = ids[places].astype(np.int64)
-    for length in range(1, longest + 1):
-        distinct, first, codes, times = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-        if not len(distinct):
-            return
-        parts = [vocabulary.take(pa.array(ids[places[first] + i])) for i in range(length)]
-        yield pc.binary_join_element_wise(*parts, " "), times
-        after = places + length
-        more = after < len(ids)
-        more[more] = words[ids[after[more]]]
-        places, codes = places[more], codes[more] * len(vocabulary) + ids[after[more]]
+    for i in range(1, words):
+        codes = np.unique(codes, return_inverse=True)[1] * len(vocabulary) + ids[places + i]
+    _, first, times = np.unique(codes, return_index=True, return_counts=True)
+    parts = [encoded.dictionary.take(pa.array(ids[places[first] + i])) for i in range(words)]
+    return pc.binary_join_element_wise(*parts, b" ").cast(pa.string()), times
 
 
-def count_sequences(docs: DataFrame, longest: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """(lang, phrase, times): how often each run of up to `longest` words occurs in each language.
+def count_runs(docs: DataFrame, words: int, known: Filter | None = None) -> DataFrame:
+    """(lang, phrase, times): how often each run of `words` words occurs in each language of `docs` (lang,
+    text). Runs with a shorter run that `known` rules out are left out.
 
     A-Z are lower-cased. A run lies within a piece of text without any of `.,;:!?` and line breaks.
-    The empty phrase has the number of all words. NULL languages count as `und`.
     """
 
     def counted(texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, pieces in texts.items():
             tokens = BREAK.join(pieces).lower().translate(BREAKS).replace(BREAK, b" . ").split()
-            for length, (phrases, times) in enumerate(_sequences(tokens, longest)):
-                if length == 0:
-                    yield pa.record_batch([pa.array([lang]), pa.array([""]), pa.array([int(times.sum())])], schema=COUNTS)
-                yield pa.record_batch([pa.array([lang] * len(times), pa.string()), phrases, pa.array(times)], schema=COUNTS)
+            phrases, times = _runs(lang, tokens, words, known)
+            yield pa.record_batch([pa.array([lang] * len(times), pa.string()), phrases, pa.array(times)], names=["lang", "phrase", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, held = {}, 0
@@ -71,8 +107,9 @@ def count_sequences(docs: DataFrame, longest: int, lang_col: str = "lang", text_
                     texts, held = {}, 0
         yield from counted(texts)
 
-    rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    counts = rows.mapInArrow(run, "lang string, phrase string, times long")
+    # A chunk has one row for a phrase, however frequent, so no task gets more than its share, and
+    # counting once more before the rows move would merge few of them.
+    counts = docs.mapInArrow(run, "lang string, phrase string, times long").repartition("lang", "phrase")
     return counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
@@ -94,18 +131,15 @@ def collocations(docs: DataFrame, max_words: int = 3, min_times: int = 10, cover
     words of the language) and `score`. NULL and empty texts hold no words; NULL languages are `und`;
     repeated rows count each time; an empty table gives no rows.
     """
-    # No part of a phrase is rarer than the phrase, so all counts that are needed pass the filter.
-    counts = materialize(count_sequences(docs, max_words, lang_col, text_col).where((F.col("times") >= min_times) | (F.col("phrase") == "")))
-    lengths = F.regexp_count("phrase", F.lit(" ")) + 1
-
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    single = materialize(count_runs(texts, 1))
+    totals = single.groupBy("lang").agg(F.sum("times").alias("n"))
+    # No part of a phrase is rarer than the phrase, so rare words and phrases can be left out at once.
     # starts: counts of a phrase's first 1, 2, ... words; ends: of its last 1, 2, ... words.
-    single = counts.where((lengths == 1) & (F.col("phrase") != ""))
-    streams = [single.select("lang", "phrase", F.array("times").alias("starts"), F.array("times").alias("ends"))]
+    streams = [single.where(F.col("times") >= min_times).select("lang", "phrase", F.array("times").alias("starts"), F.array("times").alias("ends"))]
     for words in range(2, max_words + 1):
-        stream = counts.where(lengths == words).select(
-            "lang", "phrase", "times",
-            F.substring_index("phrase", " ", words - 1).alias("head"), F.substring_index("phrase", " ", 1 - words).alias("tail"),
-        )
+        counts = count_runs(texts, words, frequent_filter(streams[-1], words - 1)).where(F.col("times") >= min_times)
+        stream = counts.select("*", F.substring_index("phrase", " ", words - 1).alias("head"), F.substring_index("phrase", " ", 1 - words).alias("tail"))
         heads = streams[-1].select("lang", F.col("phrase").alias("head"), "starts").hint("merge")
         tails = streams[-1].select("lang", F.col("phrase").alias("tail"), "ends").hint("merge")
         merged = stream.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"])
@@ -124,7 +158,7 @@ def collocations(docs: DataFrame, max_words: int = 3, min_times: int = 10, cover
             longer = inner.groupBy("lang", "phrase").agg(F.max("times").alias("longer")).hint("merge")
             rows = rows.join(longer, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < covered * F.col("a"))).drop("longer")
         found.append(rows)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    best = reduce(DataFrame.unionByName, found).withColumn("rank", place).where(F.col("rank") <= top)
-    totals = counts.where("phrase = ''").select("lang", F.col("times").alias("n"))
+    best, order = reduce(DataFrame.unionByName, found), [F.desc("cut.score"), F.desc("a"), "phrase"]
+    for part in ([F.pmod(F.xxhash64("phrase"), F.lit(BUCKETS))], []):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *part).orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -28,11 +28,12 @@ from pennant.llm.text import GOLDEN, hashes, mix
 from pennant.session import materialize
 
 TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")  # of UTF-8 text
-LEVELS = np.array([1, 2, 3, 5, 9])  # a signature tells whether a term occurs at least so often
+LEVELS = np.array([1, 2, 3, 4, 6, 10, 20])  # a signature tells whether a term occurs at least so often
 HASHES = 4  # bits that an entry sets
 BITS = 18  # bits per entry, so that about one in 500 absent entries seems present
 BLOCK = 1024  # documents whose slices are stored together
 CELLS = 32_000_000  # bits of such a block before they are packed
+FIRST = 4  # times k documents are scored to find a score that k documents reach
 BLOCK_SCHEMA = "ids binary, texts binary, lengths binary, height int, slices binary, counts array<long>"
 
 
@@ -174,7 +175,8 @@ def _bounded(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tu
 def _scored(docs: DataFrame, pairs: DataFrame, queries: Queries) -> DataFrame:
     """(query, doc_id, score) of each pair, from the document's text."""
     chosen = materialize(pairs.groupBy(F.col("doc_id").alias("chosen_id")).agg(F.collect_set("query").alias("queries")))
-    rows = docs.join(small(chosen, chosen.count()), F.col("doc_id") == F.col("chosen_id")).select("doc_id", "text", "queries")
+    number = chosen.agg(F.sum(F.size("queries"))).first()[0] or 0
+    rows = docs.join(small(chosen, number), F.col("doc_id") == F.col("chosen_id")).select("doc_id", "text", "queries")
 
     def score(ids: list, texts: list, wanted: list) -> list[list]:
         out = [[], [], []]
@@ -208,7 +210,7 @@ def _search(docs: DataFrame, items: list, k: int) -> DataFrame | None:
     queries = Queries(words, weights, [np.array([numbers[t] for t in own], np.int64) for own in texts], documents, total)
 
     blocks = blocks.where("ids IS NOT NULL").drop("counts")
-    first = _ranked(_highest(blocks, queries, k), ["query"], [F.desc("bound"), "doc_id"], k)
+    first = _ranked(_highest(blocks, queries, FIRST * k), ["query"], [F.desc("bound"), "doc_id"], FIRST * k)
     reached = _ranked(_scored(docs, first, queries), ["query"], [F.desc("score")], k).where(F.col("rank") == k)
     least = np.ones(len(items))
     for row in reached.select("query", "score").collect():
