@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pennant import config
 from pennant.functions import columns as C
-from pennant.operators import boxscore, corrections, filters, forecast, joins, lineups, market, players, playoffs
-from pennant.operators import quality, standings, subscribers, weeks
+from pennant.operators import boxscore, corrections, filters, forecast, history, joins, lineups, market, players, playoffs
+from pennant.operators import quality, ratings, rosters, standings, subscribers, weeks
 from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
 from pennant.session import materialize, new_run_folder
@@ -700,6 +700,23 @@ def free_agents(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
     return market.free_agents(rostered, t.player, _report_weeks(t), k)
 
 
+def roster_moves(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Every player added, dropped or traded over the season."""
+    return rosters.roster_moves(materialize(rosters.roster_changes(_tables(spark, tables_dir, league_ids).player_score)))
+
+
+def standings_as_of(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """The luck standings as they were known on any past day."""
+    t = _tables(spark, tables_dir, league_ids)
+    return history.standings_as_of(t.team_score, t.matchup, t.team)
+
+
+def team_ratings(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Strength of each team by whom it beat and lost to, and that of its opponents."""
+    t = _tables(spark, tables_dir, league_ids)
+    return ratings.team_ratings(materialize(ratings.played_games(t.team_score, t.matchup, weeks.current_week(t.team_score, t.matchup))))
+
+
 # Streams -----------------------------------------------------------------------------------
 
 

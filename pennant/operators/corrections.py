@@ -56,20 +56,25 @@ def _result(home: F.Column, away: F.Column) -> F.Column:
     return F.when(home > away, "home").when(home < away, "away").when(home == away, "tie")
 
 
+def official_scores(team_score: DataFrame) -> DataFrame:
+    """The official weekly points of each team's game (league_id, matchup_id, team_id, official): of
+    several rows the latest counts, then the highest points."""
+    side = ["league_id", "matchup_id", "team_id"]
+    official = grain_filter(team_score).groupBy(*side).agg(F.max(F.struct("loaded_at", "points")).alias("_v"))
+    return official.select(*side, F.col("_v.points").alias("official"))
+
+
 def restated_results(clean: DataFrame, team_score: DataFrame, matchup: DataFrame, current_week: DataFrame) -> DataFrame:
     """Games up to each league's current week whose winner differs between the official weekly
     scores and the sums of the clean player scores (`clean`, from `latest_versions`).
 
-    Of several official rows of a team's game the latest counts, then the highest points. Games
-    with a bye, or without both scores of both teams, are left out.
+    Games with a bye, or without both scores of both teams, are left out.
     """
     side = ["league_id", "matchup_id", "team_id"]
-    official = grain_filter(team_score).groupBy(*side).agg(F.max(F.struct("loaded_at", "points")).alias("_v"))
-    official = official.select(*side, F.col("_v.points").alias("official"))
     restated = clean.where(C.is_active_slot(F.col("lineup_slot_id"))).groupBy(*side).agg(
         F.sum("points").cast("decimal(22,2)").alias("restated")
     )
-    sides = official.join(restated, side).dropna()
+    sides = official_scores(team_score).join(restated, side).dropna()
 
     def of(which: str) -> DataFrame:
         return sides.select(

@@ -14,6 +14,8 @@ ranked; rank and field size are taken over the pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,14 @@ FLAG_COLUMNS = ("wins", "losses", "ties", "luck_wins", "luck_losses", "luck_ties
 SUM_COLUMNS = FLAG_COLUMNS + ("luck_pts",)
 
 
-def weekly_rows(team_score: DataFrame, matchup: DataFrame, team: DataFrame) -> DataFrame:
+def weekly_rows(team_score: DataFrame, matchup: DataFrame, team: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Weekly team scores matched to their game and team, with week and opponent.
 
     One row per matched weekly row (repeats stay repeated): league_id, team_id, team_name,
-    week_num, points, opponent_team_id (NULL on a bye).
+    week_num, points, opponent_team_id (NULL on a bye) and the columns of `team_score` in `keep`.
     """
     weekly = team_score.where(F.col("agg_type") == config.WEEKLY).select(
-        "league_id", "matchup_id", "team_id", "points"
+        "league_id", "matchup_id", "team_id", "points", *keep
     )
     rows = weekly.join(games(matchup), ["league_id", "matchup_id"]).join(
         team.select("team_id", "team_name"), "team_id"
@@ -47,6 +49,7 @@ def weekly_rows(team_score: DataFrame, matchup: DataFrame, team: DataFrame) -> D
         "week_num",
         "points",
         C.opponent(F.col("team_id"), F.col("home_team_id"), F.col("away_team_id")).alias("opponent_team_id"),
+        *keep,
     )
 
 
