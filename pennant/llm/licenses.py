@@ -1,4 +1,12 @@
-"""Finding licence notices by how well known wordings help to compress them."""
+"""Finding licence notices by how well known wordings help to compress them.
+
+1. Passages that share three words in a row with a known wording are candidates, whatever stands between
+   the words: line ends, comment signs, quotes.
+2. Each candidate is compressed with every wording as dictionary. The wordings are ranked by how much
+   smaller they make it, and only those near the top go on.
+3. These are compared with the passage word by word. The one with the fewest differences is the notice,
+   if these are few enough; what is left and right of it is looked at again.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +26,9 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
@@ -34,111 +44,122 @@ TEMPLATES = (
     ("all-rights-reserved", "All rights reserved."),
 )
 
-# A text is looked at if it has one of these words; a notice is a run of lines with legal words.
-CUE = r"(?i)licen[cs]e|rights reserved|permission is hereby|redistribut|public domain|copyright"
-LEGAL = re.compile(r"licen[cs]|rights|permission|permit|redistribut|domain|copyright|software|warrant|liab|condition|modif|version|files?\b|©", re.I)
-FIRST = re.compile(CUE)
 WORD = re.compile(r"\w+(?:\.\d+)*")
-LINE = re.compile(r"\n")
-SENTENCE = re.compile(r"(?<=[\w.]\w[.!?])\s+")  # not after "v."
+CLOSING = re.compile(r"[.!?]*")
+RUN = 3  # words in a row that make a passage a candidate
+GAP = 12  # words between two such runs that still belong to one passage
+MARGIN = 3  # words taken in on either side of a passage
 
 
 @lru_cache(maxsize=4)
 def _known(templates: tuple[tuple[str, str], ...]) -> tuple:
-    """A plain compressor, and per template its name, its words and a compressor primed with it."""
+    """A plain compressor; per template its name, words and a compressor primed with it; all runs of words."""
     plain = {"level": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
-    primed = [
-        (name, WORD.findall(wording.lower()), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **plain))
-        for name, wording in templates
-    ]
-    return zstandard.ZstdCompressor(**plain), primed
-
-
-def runs(text: str, separator: re.Pattern) -> list[tuple[int, str]]:
-    """(start, text) of the runs of consecutive parts with legal words that hold a cue."""
-    out, start, first = [], 0, None
-    ends = [(m.start(), m.end()) for m in separator.finditer(text)]
-    for end, following in [*ends, (len(text), None)]:
-        legal = LEGAL.search(text, start, end)
-        if legal and first is None:
-            first = start
-        if legal:
-            last = end
-        if first is not None and (not legal or following is None):
-            if FIRST.search(text, first, last):
-                out.append((first, text[first:last]))
-            first = None
-        start = following
-    return out
-
-
-def single(text: str, separator: re.Pattern) -> list[tuple[int, str]]:
-    """(start, text) of each part that holds a cue."""
-    starts = [0, *[m.end() for m in separator.finditer(text)]]
-    ends = [*[m.start() for m in separator.finditer(text)], len(text)]
-    return [(a, text[a:b]) for a, b in zip(starts, ends, strict=True) if FIRST.search(text, a, b)]
-
-
-def notices(text: str, templates: tuple[tuple[str, str], ...]) -> list[tuple[int, str, tuple]]:
-    """(start, text, match) of the text's notices.
-
-    Runs of legal lines are tried first. What matches no template is tried line by line, then by
-    runs of sentences and by sentence, so a notice within a long paragraph is found too.
-    """
-    steps = ((runs, LINE), (single, LINE), (runs, SENTENCE), (single, SENTENCE))
-    out, left = [], [(0, text)]
-    for cut, separator in steps:
-        parts = [(start + at, part) for start, block in left for at, part in cut(block, separator)]
-        tried = [(start, part, identify(part, templates)) for start, part in parts]
-        out += [x for x in tried if x[2]]
-        left = [(start, part) for start, part, match in tried if not match]
-    return sorted(out, key=lambda x: x[0])
-
-
-def identify(block: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, differing: float = 0.25) -> tuple | None:
-    """(licence, saving, missing words, added words) of a block, or None.
-
-    `saving` is the share of the compressed size that the template's wording takes off, both in
-    lower case. Of all templates that save anything, the one with the fewest differing words wins,
-    if these are at most `differing` of the words of the template or the block, whichever is longer.
-    """
-    plain, primed = _known(templates)
-    words = WORD.findall(block.lower())
-    if len(words) * (1 - differing) > max((len(wording) for _, wording, _ in primed), default=0):
-        return None  # has too many words besides any template's
-    raw = block.lower().encode("utf-8", "surrogatepass")
+    primed, runs = [], set()
+    for name, wording in templates:
+        words = WORD.findall(wording.lower())
+        dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primed.append((name, words, zstandard.ZstdCompressor(dict_data=dictionary, **plain)))
+        runs.update(_runs(words))
+    return zstandard.ZstdCompressor(**plain), primed, runs
+
+
+def _runs(words: list[str]) -> zip:
+    """The runs of `RUN` words; shorter sequences have none."""
+    return zip(*(words[i:] for i in range(RUN)), strict=False)
+
+
+def _passages(words: list[str], runs: set) -> list[tuple[int, int]]:
+    """(start, end) of the passages of `words` that share runs with the wordings."""
+    out = []
+    for i, run in enumerate(_runs(words)):
+        if run in runs:
+            if out and i - out[-1][1] <= GAP:
+                out[-1][1] = i + RUN
+            else:
+                out.append([i, i + RUN])
+    return [(max(0, a - MARGIN), min(len(words), b + MARGIN)) for a, b in out]
+
+
+def savings(words: list[str], templates: tuple[tuple[str, str], ...]) -> list[float]:
+    """For each template the share of the compressed size that its wording takes off."""
+    plain, primed, _ = _known(templates)
+    raw = " ".join(words).encode("utf-8", "surrogatepass")
     alone = len(plain.compress(raw))
-    found = []
-    for name, wording, compressor in primed:
-        saving = 1 - len(compressor.compress(raw)) / alone
-        # The lengths alone rule out most templates before their words are compared.
-        if saving <= 0 or abs(len(wording) - len(words)) > differing * max(len(wording), len(words)):
-            continue
-        changes = [x for x in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes() if x[0] != "equal"]
-        missing = [w for _, a, b, _, _ in changes for w in wording[a:b]]
-        added = [w for _, _, _, a, b in changes for w in words[a:b]]
-        if max(len(missing), len(added)) <= differing * max(len(wording), len(words)):
-            found.append((len(missing) + len(added), -saving, name, missing, added))
+    return [1 - len(compressor.compress(raw)) / alone for _, _, compressor in primed]
+
+
+def differences(wording: list[str], words: list[str], differing: float) -> tuple[int, int, list[str], list[str]] | None:
+    """(start, end, missing, added): where in `words` the wording stands, and its differing words; None if
+    these are more than a share of `differing` of the wording."""
+    anchor = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
+    room = int(differing * len(wording))
+    start = max(0, anchor.b - anchor.a - room)
+    part = words[start : anchor.b - anchor.a + len(wording) + room]
+    changes = SequenceMatcher(None, wording, part, autojunk=False).get_opcodes()
+    if changes[0][0] == "insert":
+        start, part = start + changes[0][4], part[changes[0][4] :]
+    if changes[-1][0] == "insert":
+        part = part[: len(part) - (changes[-1][4] - changes[-1][3])]
+    changes = [c for c in SequenceMatcher(None, wording, part, autojunk=False).get_opcodes() if c[0] != "equal"]
+    missing = [w for _, a, b, _, _ in changes for w in wording[a:b]]
+    added = [w for _, _, _, a, b in changes for w in part[a:b]]
+    return (start, start + len(part), missing, added) if max(len(missing), len(added)) <= room else None
+
+
+def identify(words: list[str], templates: tuple[tuple[str, str], ...] = TEMPLATES, differing: float = 0.25, near: float = 0.8) -> tuple | None:
+    """(start, end, licence, saving, missing, added) of the clearest notice in lower-case `words`, or None.
+
+    Only wordings that save at least a share of `near` of what the best one saves are compared.
+    """
+    saved, known = savings(words, templates), _known(templates)[1]
+    best, found = max(saved, default=0), []
+    for saving, (name, wording, _) in zip(saved, known, strict=True):
+        if saving > 0 and saving >= near * best and (match := differences(wording, words, differing)):
+            start, end, missing, added = match
+            found.append((len(missing) + len(added) - len(wording), -saving, start, end, name, missing, added))
     if not found:
         return None
-    _, saving, name, missing, added = min(found)
-    return name, -saving, missing, added
+    _, saving, start, end, name, missing, added = min(found)
+    return start, end, name, -saving, missing, added
+
+
+def notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[tuple]:
+    """(start, length, licence, saving, missing, added) of the text's notices in order."""
+    runs, lower = _known(templates)[2], text.lower()
+    words = WORD.findall(lower)
+    if runs.isdisjoint(_runs(words)):
+        return []
+    if len(lower) != len(text):  # a few letters grow when lower-cased; places are those of `text`
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+        words = WORD.findall(lower)
+    spans, out = [m.span() for m in WORD.finditer(lower)], []
+    left = _passages(words, runs)
+    while left:
+        first, last = left.pop()
+        match = identify(words[first:last], templates)
+        if match:
+            start, end = first + match[0], first + match[1]
+            begin, stop = spans[start][0], CLOSING.match(text, spans[end - 1][1]).end()
+            out.append((begin, stop - begin, *match[2:]))
+            for a, b in ((first, start), (end, last)):
+                left += [(a + x, a + y) for x, y in _passages(words[a:b], runs)]
+    return sorted(out)
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices of all texts, one row each.
 
+    `templates` are pairs of a licence's name and a wording of three words or more, in any language.
     Returns `doc_id`, `license`, `start` and `length` (characters), `saving`, `missing` and `added`
     words against the template's wording; both are empty for an exact notice. Texts without a
     notice, NULL and empty texts give no row.
     """
 
     def scan(ids: list, texts: list) -> list[list]:
-        rows = []
-        for doc, text in zip(ids, texts, strict=True):
-            rows += [(doc, match[0], start, len(part), *match[1:]) for start, part, match in notices(text, templates)]
+        rows = [(doc, name, start, length, *rest) for doc, text in zip(ids, texts, strict=True) for start, length, name, *rest in notices(text, templates)]
         return [list(c) for c in zip(*rows, strict=True)] if rows else [[] for _ in range(7)]
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(CUE))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text != ''")
     schema = "doc_id long, license string, start int, length int, saving double, missing array<string>, added array<string>"
     return map_rows(rows, schema, scan)

@@ -177,8 +177,8 @@ def test_licenses(spark, docs, empty):
 def test_licenses_in_any_case():
     for name, wording in licenses.TEMPLATES:
         for text in (wording, wording.lower(), wording.upper()):
-            found = licenses.identify(text)
-            assert found and (found[0], found[2], found[3]) == (name, [], []), text
+            found = licenses.notices(text)
+            assert [(n[2], n[4], n[5]) for n in found] == [(name, [], [])], text
 
 
 def test_url_rules_and_aliases(spark):
