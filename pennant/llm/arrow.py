@@ -19,6 +19,14 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores in front as it takes to differ from the columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def of_text(text: Column, schema: str, function: Callable) -> Column:
     """A struct column of `schema`, computed by `function(text or "") -> tuple` for each row.
 

@@ -45,7 +45,7 @@ def solve_exponent(sources: DataFrame, largest: float, target_entropy: float | N
     return high
 
 
-def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None, size: Column | None = None, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id", block_size: int = 250_000, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = None, size: Column | None = None, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id", block_size: int = 250_000, seed: int = 0, mix_col: str = "mix") -> DataFrame:
     """Repeat documents so that sources reach their temperature weights; none is left out.
 
     A source's weight is its share of all tokens to the power a, normalised. Give either
@@ -57,23 +57,23 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     any size is many groups. In each pass, a block's documents come in a new random order; in the
     last pass the block stops at its part of the source's budget (to the nearest document).
 
-    Returns the columns of `docs` and `mix`: a struct of `pass` (from 0), `block` and `place`.
-    Reading in order of `mix` gives the mixture: blocks of all sources alternate at random. An
-    existing column `mix` is replaced. A NULL source is a source of
+    Returns the columns of `docs` and `mix_col`: a struct of `pass` (from 0), `block` and `place`.
+    Reading in order of `mix_col` gives the mixture: blocks of all sources alternate at random. An
+    existing column of that name is replaced. A NULL source is a source of
     its own. Documents without tokens come once.
     """
     if (target_entropy is None) == (max_repeats is None):
         raise ValueError("give either target_entropy or max_repeats")
     if max_repeats is not None and max_repeats < 1:
         raise ValueError("max_repeats must be at least 1")
-    names = [c for c in docs.columns if c != "mix"]
+    names = [c for c in docs.columns if c != mix_col]
     row = [docs[c].alias(f"_row_{i}") for i, c in enumerate(names)]
     source, text = F.col(source_col).cast("string"), F.col(text_col)
     measured = docs.select(*row, source.alias("source"), F.col(id_col).cast("string").alias("id"), F.coalesce(size if size is not None else F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     totals = materialize(measured.groupBy("source").agg(F.sum("size").alias("total"), F.count("*").alias("rows")).where("total > 0"))
     everything, largest, number = totals.agg(F.sum("total"), F.max("total"), F.count("*")).first()
     if not everything:
-        return docs.withColumn("mix", F.struct(F.lit(0).alias("pass"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("place")))
+        return docs.withColumn(mix_col, F.struct(F.lit(0).alias("pass"), F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("place")))
     exponent = solve_exponent(totals.select((F.col("total") / everything).alias("share")), largest / everything, target_entropy, max_repeats)
     goals = totals.select(F.col("source").alias("goal_source"), F.pow(F.col("total") / largest, F.lit(exponent - 1)).alias("repeats"), F.ceil((F.col("total") + F.col("rows")) / block_size).alias("blocks"))
     if number <= BROADCAST_SOURCES:
@@ -88,4 +88,4 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     copies = F.when(F.col("size") > 0, F.floor("repeats") + (F.col("before") < share * F.col("block_total")).cast("long")).otherwise(1)
     rows = rows.withColumn("copies", copies.cast("int")).withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     order = F.struct("pass", F.xxhash64("block", "pass", F.lit(seed)).alias("block"), F.xxhash64("id", "pass", F.lit(seed + 2)).alias("place"))
-    return rows.select(*[F.col(f"_row_{i}").alias(c) for i, c in enumerate(names)], order.alias("mix"))
+    return rows.select(*[F.col(f"_row_{i}").alias(c) for i, c in enumerate(names)], order.alias(mix_col))

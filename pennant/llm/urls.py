@@ -30,15 +30,37 @@ def plain_form(url: Column) -> Column:
     return F.concat(F.lit("https://"), F.regexp_replace(host(url), r"^(www|m)\.", ""), F.regexp_replace(path(url), "/+$", ""), query)
 
 
+def resolve(target: Column, url: Column) -> Column:
+    """The address that a link on the page `url` leads to; NULL if it has none."""
+    scheme, given = F.regexp_extract(url, r"(?s)^(.*?)://", 1), F.trim(target)
+    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(url), r"(?s)^/(.*/)", 1))
+    below = F.when(given.startswith("/"), given).when(given.startswith("?"), F.concat(path(url), given)).otherwise(F.concat(folder, given))
+    route, rest = F.regexp_extract(below, r"(?s)^[^?#]*", 0), F.regexp_extract(below, r"(?s)[?#].*$", 0)
+
+    def walk(steps: Column, step: Column) -> Column:
+        return F.when(step == "..", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))).when(step == ".", steps).otherwise(F.concat(steps, F.array(step)))
+
+    steps = F.aggregate(F.split(route, "/"), F.array().cast("array<string>"), walk)
+    walked = F.concat(F.array_join(steps, "/"), F.when(route.rlike(r"/\.\.?$"), "/").otherwise(""))
+    return (
+        F.when(given == "", None)
+        .when(given.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), given)
+        .when(given.startswith("//"), F.concat(scheme, F.lit(":"), given))
+        .otherwise(F.concat(origin, walked, rest))
+    )
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(url, target) pairs of addresses of one page: where a page's canonical link or refresh
-    redirect leads, and each address's plain form. Relative and missing targets give no pair."""
+    redirect leads, and each address's plain form. Relative targets are resolved; missing ones give no
+    pair."""
     url, html = F.col(url_col), F.col(html_col)
     canonical = F.regexp_extract(html, r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     targets = F.array(
-        F.regexp_extract(canonical, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
-        F.regexp_extract(refresh, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1),
+        resolve(F.regexp_extract(canonical, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1), url),
+        resolve(F.regexp_extract(refresh, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1), url),
         plain_form(url),
     )
     return pages.select(url.alias("url"), F.explode(targets).alias("target")).where(F.col("url").contains("://") & F.col("target").contains("://")).distinct()
