@@ -548,9 +548,8 @@ def weekly_report(
     """Write the recap message of every league with a complete week to the outbox; return these
     messages as stored. Without `outbox`, a fresh folder under the checkpoint root is used."""
     target = outbox or new_run_folder(spark, "weekly_report")
-    messages = materialize(report.weekly_reports(_tables(spark, tables_dir, league_ids), week, sender, is_test, texts=texts))
-    report.write_outbox(messages, target)
-    return report.stored_messages(spark, target).join(messages.select("league_id", "week_num"), ["league_id", "week_num"], "left_semi")
+    written = report.write_outbox(report.weekly_reports(_tables(spark, tables_dir, league_ids), week, sender, is_test, texts=texts), target)
+    return report.stored_messages(spark, target).join(written, ["league_id", "week_num"], "left_semi")
 
 
 def report_backfill(
@@ -561,11 +560,14 @@ def report_backfill(
     is_test: bool = True,
     outbox: str | None = None,
     texts: config.Texts = config.TEXTS,
+    resume: bool = False,
 ) -> DataFrame:
     """Fill the outbox with the recap of every complete week of every league and return it as
-    stored. Without `outbox`, a fresh folder under the checkpoint root is used."""
+    stored. A rerun replaces every message, so corrected scores reach all of them; with `resume`, it writes
+    only those that a stopped run left out. Without `outbox`, a fresh folder under the checkpoint
+    root is used."""
     target = outbox or new_run_folder(spark, "report_backfill")
-    report.run_backfill(spark, _tables(spark, tables_dir, league_ids), target, sender, is_test, texts=texts)
+    report.run_backfill(spark, _tables(spark, tables_dir, league_ids), target, sender, is_test, resume, texts=texts)
     return report.stored_messages(spark, target)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pennant.sources.tables import Tables
 OUTBOX_SCHEMA = "league_id bigint, week_num int, subject string, sender string, recipients string, html string"
 OUTBOX_COLUMNS = ["league_id", "week_num", "subject", "sender", "recipients", "html"]
 
+# Within the outbox: writes under way, each with its new messages, those it keeps, and its marks.
+STAGED, NEW, KEPT, READY, DONE = "_staged", "new", "kept", "READY", "DONE"
+
 
 def recipients_value(email_list: DataFrame, is_test: bool) -> F.Column:
     """The recipient string as a scalar column, the same on every message."""
@@ -77,9 +81,20 @@ def backfill_reports(
     return messages(data, t.email_list, sender, is_test, texts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _path(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    hadoop_path, fs = _path(spark, path)
+    fs.create(hadoop_path).close()
 
 
 def stored_messages(spark: SparkSession, outbox_path: str) -> DataFrame:
@@ -89,21 +104,52 @@ def stored_messages(spark: SparkSession, outbox_path: str) -> DataFrame:
     return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).select(*OUTBOX_COLUMNS)
 
 
-def write_outbox(reports: DataFrame, outbox_path: str) -> None:
-    """Write messages partitioned by week_num, replacing those of the same league and week.
+def _replace_weeks(spark: SparkSession, staged: str, outbox_path: str) -> None:
+    """Replace the outbox partitions of all weeks that `staged` has messages of."""
+    parts = [f"{staged}/{name}" for name in (NEW, KEPT) if _exists(spark, f"{staged}/{name}")]
+    rows = spark.read.schema(OUTBOX_SCHEMA).parquet(*parts)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_num").parquet(outbox_path)
+
 
-    Leagues have different current weeks, so a week's partition may hold messages of leagues that
-    are not written now: these are read first and written back with the new ones. One writer at a
-    time.
+def finish_stopped_writes(spark: SparkSession, outbox_path: str) -> int:
+    """Complete writes that stopped while they replaced partitions; return their number.
+
+    Everything that such a write puts into the outbox is staged before it replaces anything, so
+    doing it again restores messages that the stop has left out.
+    """
+    root, fs = _path(spark, f"{outbox_path.rstrip('/')}/{STAGED}")
+    folders = [f"{root}/{s.getPath().getName()}" for s in fs.listStatus(root)] if fs.exists(root) else []
+    stopped = [f for f in folders if _exists(spark, f"{f}/{READY}") and not _exists(spark, f"{f}/{DONE}")]
+    for folder in stopped:
+        _replace_weeks(spark, folder, outbox_path)
+        _mark(spark, f"{folder}/{DONE}")
+    return len(stopped)
+
+
+def write_outbox(reports: DataFrame, outbox_path: str) -> DataFrame:
+    """Write messages partitioned by week_num, replacing those of the same league and week; return the
+    (league_id, week_num) pairs written.
+
+    The messages are computed once, into a staging folder within the outbox that its readers don't see.
+    Leagues have different current weeks, so a week's partition may hold messages of leagues that are
+    not written now: these are staged too. A write that stops while partitions are replaced is
+    completed by the next one, or by `finish_stopped_writes`. One writer at a time.
     """
     spark = reports.sparkSession
-    new = materialize(reports.select(*OUTBOX_COLUMNS))
-    if _exists(spark, outbox_path):
-        pairs = new.select("league_id", "week_num")
-        weeks_written = F.broadcast(new.select("week_num").distinct())  # as many as the calendar has
-        others = stored_messages(spark, outbox_path).join(weeks_written, "week_num", "left_semi").join(pairs, ["league_id", "week_num"], "left_anti")
-        new = materialize(new.unionByName(others))
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_num").parquet(outbox_path)
+    finish_stopped_writes(spark, outbox_path)
+    staged = f"{outbox_path.rstrip('/')}/{STAGED}/{uuid.uuid4().hex}"
+    reports.select(*OUTBOX_COLUMNS).write.parquet(f"{staged}/{NEW}")
+    pairs = materialize(spark.read.schema(OUTBOX_SCHEMA).parquet(f"{staged}/{NEW}").select("league_id", "week_num"))
+    weeks_written = [r["week_num"] for r in pairs.select("week_num").distinct().collect()]  # at most the calendar's
+    stored_weeks = [w for w in weeks_written if _exists(spark, f"{outbox_path}/week_num={w}")]
+    if stored_weeks:
+        others = stored_messages(spark, outbox_path).where(F.col("week_num").isin(stored_weeks)).join(pairs, ["league_id", "week_num"], "left_anti")
+        others.write.parquet(f"{staged}/{KEPT}")
+    _mark(spark, f"{staged}/{READY}")
+    _replace_weeks(spark, staged, outbox_path)
+    folder, fs = _path(spark, staged)
+    fs.delete(folder, True)
+    return pairs
 
 
 def run_backfill(

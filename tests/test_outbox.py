@@ -53,6 +53,44 @@ def test_runs_keep_other_leagues_messages(spark, folder, scratch):
     assert report.stored_messages(spark, outbox).count() == 4
 
 
+def test_stopped_write_loses_no_message(spark, folder, scratch, monkeypatch):
+    outbox = os.path.join(scratch, "outbox")
+    jobs.report_backfill(spark, folder, outbox=outbox)
+    before, replace = stored(spark, outbox), report._replace_weeks
+
+    def stop(spark, staged, outbox_path):
+        # A stop halfway: the partition of week 1 is gone but for the message written anew.
+        new = spark.read.schema(report.OUTBOX_SCHEMA).parquet(f"{staged}/{report.NEW}")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_num").parquet(outbox_path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(report, "_replace_weeks", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.weekly_report(spark, folder, league_ids=[2], outbox=outbox)
+    assert set(stored(spark, outbox)) == set(before) - {(1, 1)}
+    monkeypatch.setattr(report, "_replace_weeks", replace)
+    assert report.finish_stopped_writes(spark, outbox) == 1
+    assert stored(spark, outbox).keys() == before.keys() and stored(spark, outbox)[1, 1] == before[1, 1]
+    assert report.finish_stopped_writes(spark, outbox) == 0
+
+
+def test_backfill_again_shows_corrected_scores(spark, folder, scratch):
+    outbox, corrected = os.path.join(scratch, "outbox"), os.path.join(scratch, "tables")
+    jobs.report_backfill(spark, folder, outbox=outbox)
+    for name in schemas.TABLES:
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        if name == "matchup_scoring_period_team":
+            table = table.withColumn("points", -table["points"])
+        table.write.parquet(f"{corrected}/{name}.parquet")
+    assert "<td>0-1-0</td><td>0-1-0</td>" in stored(spark, outbox)[2, 1]
+    first = stored(spark, outbox)[2, 1]
+    jobs.report_backfill(spark, corrected, outbox=outbox, resume=True)
+    assert stored(spark, outbox)[2, 1] == first
+    jobs.report_backfill(spark, corrected, outbox=outbox)
+    again = stored(spark, outbox)
+    assert len(again) == 4 and again[2, 1] != first
+
+
 def test_backfill_shows_the_last_standings_before_a_week_without_results(spark, folder):
     pages = {(r.league_id, r.week_num): r.html for r in jobs.report_backfill(spark, folder).collect()}
     assert "<td>2-0-0</td>" in pages[1, 2] and "<td>2-0-0</td>" in pages[1, 3]
