@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennant.llm.arrow import map_groups, map_rows, small
+from pennant.llm.arrow import map_groups, map_rows, small, unused
 from pennant.llm.graph import components
 from pennant.llm.text import GOLDEN, mix, shingle_set
 from pennant.session import materialize
@@ -32,6 +32,7 @@ MISSED = 3e-6
 # A signature's estimate has a standard deviation of 0.02 at similarities of 0.8 and more, and 0.028
 # at most, so one below the threshold by LEEWAY is no link.
 LEEWAY = 0.13
+SHARED = 200  # members from which on a cluster is compared in several tasks
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -167,7 +168,9 @@ def _clusters(classes: DataFrame, percent: int, most: int) -> DataFrame:
 def _links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent: int, most: int) -> DataFrame:
     """Spanning links of the classes whose full shingle sets reach the threshold."""
     found = materialize(clusters.join(classes.select(F.col("set_key").alias("node"), "first_id", "n_shingles"), "node"))
-    sizes = found.groupBy("root").agg(F.greatest(F.ceil(F.sum("n_shingles") / (1000 * most)), F.ceil(F.count("*") / most)).alias("parts"))
+    # Clusters of some hundreds are cut as well, into a few parts, so that several tasks share them.
+    shared = F.least(F.ceil(F.count("*") / SHARED), F.lit(8))
+    sizes = found.groupBy("root").agg(F.greatest(F.ceil(F.sum("n_shingles") / (1000 * most)), F.ceil(F.count("*") / most), shared).alias("parts"))
     wanted = found.join(sizes, "root").select("root", F.col("node").alias("set_key"), "first_id", "parts")
     texts = docs.join(small(wanted, found.count()), docs["doc_id"].eqNullSafe(F.col("first_id"))).select("root", "set_key", "text", "parts")
 
@@ -187,9 +190,10 @@ def _links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent: in
 def keep_one(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps, with all their columns; exact repeats of a
     row's id and text are left out."""
-    kept = materialize(groups.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct())
-    rows = docs.join(small(kept, kept.count()), docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return rows.withColumn("_text_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    kept_id, text_hash = unused(docs, "kept_id"), unused(docs, "text_hash")
+    kept = materialize(groups.where("kept").select(F.col("doc_id").alias(kept_id)).distinct())
+    rows = docs.join(small(kept, kept.count()), F.col(id_col).eqNullSafe(F.col(kept_id)), "left_semi")
+    return rows.withColumn(text_hash, F.xxhash64(text_col)).dropDuplicates([id_col, text_hash]).drop(text_hash)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", most: int = 2000) -> DataFrame:

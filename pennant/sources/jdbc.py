@@ -20,6 +20,15 @@ def custom_schema(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+# Session settings that start so are passed to every database read, such as spark.pennant.jdbc.user.
+PROPERTIES = "spark.pennant.jdbc."
+
+
+def connection_properties(spark: SparkSession) -> dict[str, str]:
+    """Connection properties from the session's settings."""
+    return {key.removeprefix(PROPERTIES): value for key, value in dict(spark.conf.getAll).items() if key.startswith(PROPERTIES)}
+
+
 def split_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple[int, int]:
     """Smallest and largest value of `column`, computed by the database in one small query."""
     bounds = (
@@ -87,9 +96,10 @@ def jdbc_scan(
 
     The default split column is team_id: team ids are spread over a wide range and each team
     holds a bounded roster, while splitting on league_id would put the largest league into
-    one task. Without a column, one task reads the table.
+    one task. Without a column, one task reads the table. `properties` (user, password, ...) go before
+    those of the session, see `connection_properties`.
     """
-    props = properties or {}
+    props = {**connection_properties(spark), **(properties or {})}
     if column is None:
         plain = {"url": url, "dbtable": table, "customSchema": custom_schema(schema), "preferTimestampNTZ": "true", **props}
         return _declared(spark.read.format("jdbc").options(**plain).load(), schema, table)

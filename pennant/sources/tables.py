@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pennant import schemas
 from pennant.sources.jdbc import jdbc_scan
+from pennant.sources.parts import COPY, stored_parts
 
 # Columns that split a table's JDBC read into ranges; the others are read by one task each.
 SPLIT_COLUMNS = {
@@ -15,6 +16,7 @@ SPLIT_COLUMNS = {
     "matchup": "home_team_id",
     "matchup_scoring_period_team": "team_id",
     "matchup_scoring_period_player": "team_id",
+    "player_eligibility": "player_id",
 }
 
 # Stored files already checked in this process: (path, modification time) -> True.
@@ -31,7 +33,8 @@ def _modified(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read table `name` (`<tables_dir>/<name>.parquet`) as its declared schema.
 
-    `tables_dir` may also be the `jdbc:` url of a database that holds the tables.
+    `tables_dir` may also be the `jdbc:` url of a database that holds the tables, or `copy:` and the
+    folder of a copy that `pennant.sources.copies` keeps up to date.
 
     The stored schema is checked against the declaration once per file version (inferring
     it runs a small job); later reads use the declared schema directly. The declared columns
@@ -43,6 +46,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
         if name in SPLIT_COLUMNS:
             return jdbc_scan(spark, tables_dir, name, declared, SPLIT_COLUMNS[name])
         return jdbc_scan(spark, tables_dir, name, declared, column=None)
+    if tables_dir.startswith(COPY):
+        return stored_parts(spark, tables_dir.removeprefix(COPY), name, declared)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if check:
         key = (path, _modified(spark, path))
