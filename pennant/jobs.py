@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pennant import config
 from pennant.functions import columns as C
 from pennant.operators import boxscore, corrections, filters, forecast, history, joins, lineups, market, players, playoffs
-from pennant.operators import quality, ratings, rosters, standings, subscribers, weeks
+from pennant.operators import quality, ratings, rosters, standings, subscribers, trades, weeks
 from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
 from pennant.session import materialize, new_run_folder
 from pennant.sources import jdbc, stored_queries
+from pennant.sources.copies import refresh_copy
 from pennant.sources.snapshot import take_snapshot
 from pennant.sources.subscribers import conform_subscribers, write_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
@@ -628,6 +629,12 @@ def database_snapshot(spark: SparkSession, tables_dir: str, target: str | None =
     return take_snapshot(spark, tables_dir, target or new_run_folder(spark, "snapshot"))
 
 
+def snapshot_refresh(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Bring the copy under `target` up to date with the source tables (a folder or a `jdbc:` url) and return how
+    many rows of which leagues changed. Analyses read it as `copy:<target>`."""
+    return refresh_copy(spark, tables_dir, target)
+
+
 # Corrections -------------------------------------------------------------------------------
 
 
@@ -719,6 +726,12 @@ def team_ratings(spark: SparkSession, tables_dir: str, league_ids: Leagues = Non
     return ratings.team_ratings(materialize(ratings.played_games(t.team_score, t.matchup, weeks.current_week(t.team_score, t.matchup))))
 
 
+def trade_suggestions(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """For each two teams of a league, the swap of one player each that helps both most."""
+    t = _tables(spark, tables_dir, league_ids)
+    return trades.trade_suggestions(t.player_score, t.matchup, t.lineup_slot, t.eligibility, _report_weeks(t))
+
+
 # Streams -----------------------------------------------------------------------------------
 
 

@@ -13,8 +13,8 @@ from pennant.operators.skew import salted_join
 from pennant.operators.weeks import with_week
 
 
-def best_lineup(players: list[tuple[int, list[int]]], places: dict[int, int]) -> int:
-    """The highest total of any legal lineup.
+def best_seats(players: list[tuple[int, list[int]]], places: dict[int, int]) -> dict[int, list[int]]:
+    """Who plays where in a legal lineup with the highest total: positions in `players` by slot.
 
     `players` are (points, slots the player may fill); `places` is the number of places per slot.
     Players are seated from the best one down, moving seated ones to other slots where needed.
@@ -36,8 +36,14 @@ def best_lineup(players: list[tuple[int, list[int]]], places: dict[int, int]) ->
                     return True
         return False
 
-    players = sorted((p for p in players if p[0] > 0), key=lambda p: -p[0])
-    return sum(points for i, (points, _) in enumerate(players) if seat(i, set()))
+    for i in sorted((i for i, p in enumerate(players) if p[0] > 0), key=lambda i: -players[i][0]):
+        seat(i, set())
+    return seated
+
+
+def best_lineup(players: list[tuple[int, list[int]]], places: dict[int, int]) -> int:
+    """The highest total of any legal lineup."""
+    return sum(players[i][0] for own in best_seats(players, places).values() for i in own)
 
 
 @F.udf(T.LongType(), useArrow=True)
@@ -45,6 +51,16 @@ def _best_cents(players, places):
     return best_lineup([(p["cents"], p["slots"]) for p in players], {p["slot"]: p["num"] for p in places or []})
 
 
+def lineup_rules(lineup_slot: DataFrame, eligibility: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(league_id, player_id, slots) that each player may fill and (league_id, places) of each league."""
+    usable = C.is_active_slot(F.col("lineup_slot_id"))
+    slots = eligibility.where(usable).groupBy("league_id", "player_id").agg(F.sort_array(F.collect_set("lineup_slot_id")).alias("slots"))
+    places = lineup_slot.where(usable).groupBy("league_id").agg(
+        F.collect_set(F.struct(F.col("lineup_slot_id").alias("slot"), F.col("num_places").alias("num"))).alias("places")
+    )
+    return slots, places
+
+
 def optimal_lineup_gap(player_score: DataFrame, matchup: DataFrame, lineup_slot: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Per (league_id, team_id, week_num): ideal, actual and missed points, summed over its days.
 
@@ -57,11 +73,7 @@ def optimal_lineup_gap(player_score: DataFrame, matchup: DataFrame, lineup_slot:
         F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
         F.coalesce(F.sum(F.when(C.is_active_slot(F.col("lineup_slot_id")), F.col("points"))), F.lit(0)).alias("actual"),
     )
-    usable = C.is_active_slot(F.col("lineup_slot_id"))
-    slots = eligibility.where(usable).groupBy("league_id", "player_id").agg(F.sort_array(F.collect_set("lineup_slot_id")).alias("slots"))
-    places = lineup_slot.where(usable).groupBy("league_id").agg(
-        F.collect_set(F.struct(F.col("lineup_slot_id").alias("slot"), F.col("num_places").alias("num"))).alias("places")
-    )
+    slots, places = lineup_rules(lineup_slot, eligibility)
     cents = (F.col("points") * 100).cast("bigint").alias("cents")
     candidate = F.when((F.col("points") > 0) & F.col("slots").isNotNull(), F.struct(cents, "slots"))
     days = scores.join(slots, ["league_id", "player_id"], "left").groupBy(*day).agg(
