@@ -13,15 +13,15 @@ from pennant.sources.parts import MANIFEST, MANIFEST_SCHEMA, manifest, read_part
 from pennant.sources.tables import read_table
 from pennant.sources.versions import new_version
 
-KEY_PARTS = 32
+KEY_PARTS = 8
 CHANGES_SCHEMA = "table_name string, league_id long, rows_added long, rows_removed long"
 
 
 def part_of(table: DataFrame) -> Column:
-    """The part that a row belongs to: its load date, so that new loads make new parts and leave the
-    others alone; without one, a hash of its first column."""
+    """The part that a row belongs to: the week of its load (by its Monday), so that new loads leave earlier
+    parts alone; for tables without load times, a hash of the first column."""
     if "loaded_at" in table.columns:
-        return F.date_format("loaded_at", "yyyy-MM-dd")
+        return F.date_format(F.date_trunc("week", "loaded_at"), "yyyy-MM-dd")
     return F.lpad(F.pmod(F.xxhash64(table.columns[0]), F.lit(KEY_PARTS)).cast("string"), 2, "0")
 
 
@@ -35,14 +35,18 @@ def _contents(table: DataFrame, name: str, part: Column) -> DataFrame:
     return sums.select(F.lit(name).alias("table_name"), "*")
 
 
-def row_changes(new: DataFrame, old: DataFrame, name: str) -> DataFrame:
+def row_changes(new: DataFrame, old: DataFrame | None, name: str) -> DataFrame:
     """Rows that `new` and `old` don't share, counted by league (NULL for tables without leagues). Whole rows
-    are compared, NULLs as equal; of repeated rows only the surplus counts."""
+    are compared, NULLs as equal; of repeated rows only the surplus counts. `old` is None
+    if nothing was stored."""
     columns = new.columns
+    league = F.col("league_id") if "league_id" in columns else F.lit(None).cast("long")
+    key = [F.lit(name).alias("table_name"), league.alias("league_id")]
+    if old is None:
+        return new.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_added"), F.lit(0).cast("long").alias("rows_removed"))
     signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
     surplus = signed.groupBy(*columns).agg(F.sum("_sign").alias("_n")).where("_n != 0")
-    league = F.col("league_id") if "league_id" in columns else F.lit(None).cast("long")
-    return surplus.groupBy(F.lit(name).alias("table_name"), league.alias("league_id")).agg(
+    return surplus.groupBy(*key).agg(
         F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed")
     )
 
@@ -55,7 +59,7 @@ def refresh_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
     compare its parts with what the manifest says about the stored ones; only parts that differ are
     written and compared row by row. Analyses read the copy as `copy:<target>`.
 
-    Parts are as many as load dates, so the driver can list them.
+    Parts are as many as weeks with loads, so the driver can list them.
     """
     stored, folder = manifest(spark, target).collect(), new_version(spark, target)
     version, kept, changes = folder.rsplit("/", 1)[1], [], []
@@ -78,6 +82,8 @@ def refresh_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
             new = read_parts(spark, target, name, declared, [{"folder": version, "part": p} for p in written])
             contents = _contents(new, name, part_of(new)).withColumn("folder", F.lit(version))
             kept += [(r["table_name"], r["part"], r["folder"], r["num_rows"], r["hash_a"], r["hash_b"]) for r in contents.collect()]
-            changes.append(materialize(row_changes(new, read_parts(spark, target, name, declared, [old[p] for p in changed if p in old]), name)))
+            replaced = [old[p] for p in changed if p in old]
+            before = read_parts(spark, target, name, declared, replaced) if replaced else None
+            changes.append(materialize(row_changes(new, before, name)))
     spark.createDataFrame(kept, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{folder}/{MANIFEST}.parquet")
     return reduce(DataFrame.unionByName, changes, spark.createDataFrame([], CHANGES_SCHEMA))

@@ -22,8 +22,8 @@ def on(day, row):
 def test_copy_follows_its_source(spark, scratch):
     first, later = on(1, daily_team(1, 1, 1, 1, 5)), on(2, daily_team(1, 1, 1, 2, 6))
     fixed = {"team": [(1, "A"), (2, None)], "email_list": [("a@x", 1, None, None, None)] * 3}
-    old = write_tables(spark, os.path.join(scratch, "old"), team_score=[first, first, later, on(3, daily_team(2, 1, 3, 1, 1))], **fixed)
-    new = write_tables(spark, os.path.join(scratch, "new"), team_score=[first, later, on(2, daily_team(1, 1, 1, 2, None)), on(4, daily_team(4, 1, 9, 1, 1))], **fixed)
+    old = write_tables(spark, os.path.join(scratch, "old"), team_score=[first, first, later, on(13, daily_team(2, 1, 3, 1, 1))], **fixed)
+    new = write_tables(spark, os.path.join(scratch, "new"), team_score=[first, later, on(2, daily_team(1, 1, 1, 2, None)), on(24, daily_team(4, 1, 9, 1, 1))], **fixed)
     target = os.path.join(scratch, "copy")
 
     def refresh(source):
