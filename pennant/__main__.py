@@ -5,7 +5,7 @@
     python -m pennant show     --tables DIR NAME [--rows N]
     python -m pennant stream   --tables DIR --source DIR --output DIR --checkpoint DIR JOB [--once]
 
-JOB is standings, current-week or live-points. Without --once the stream keeps running and
+JOB is standings, current-week, live-points or game-lead. Without --once the stream keeps running and
 picks up new files as they land in the source folder.
 """
 
@@ -17,6 +17,7 @@ from pennant import config, jobs
 from pennant.plans import report
 from pennant.session import get_session
 from pennant.sources.tables import load_tables
+from pennant.streaming import game_lead
 from pennant.streaming import jobs as streams
 
 
@@ -30,6 +31,9 @@ STREAMS = {
     "live-points": lambda spark, t, src, ck, out, once: streams.start_live_team_week_points(
         spark, src, t.matchup, ck, out, available_now=once
     ),
+    "game-lead": lambda spark, t, src, ck, out, once: game_lead.start_live_game_lead(
+        spark, src, t.matchup, t.team, t.player, ck, out, available_now=once
+    ),
 }
 
 

@@ -25,6 +25,7 @@ from pennant.sources.snapshot import take_snapshot
 from pennant.sources.subscribers import conform_subscribers, write_subscribers
 from pennant.sources.tables import Tables, load_tables, read_table
 from pennant.sources.versions import new_version
+from pennant.streaming import game_lead
 from pennant.streaming import jobs as streams
 
 Leagues = Sequence[int] | None
@@ -785,6 +786,17 @@ def live_team_week_points(
     return streams.live_team_week_points(spark, output)
 
 
+def live_game_lead(
+    spark: SparkSession, tables_dir: str, source: str | None = None, run_folder: str | None = None
+) -> DataFrame:
+    """Stream the player score rows through the live scoreboard; return each game's score, leader and lead changes."""
+    t = _tables(spark, tables_dir)
+    src = source or stream_path(spark, f"{tables_dir.rstrip('/')}/matchup_scoring_period_player.parquet")
+    checkpoint, output = _stream_run(spark, "live_game_lead", run_folder)
+    game_lead.start_live_game_lead(spark, src, t.matchup, t.team, t.player, checkpoint, output).awaitTermination()
+    return game_lead.live_game_lead(spark, output)
+
+
 # Display and outbox ------------------------------------------------------------------------
 
 

@@ -25,20 +25,7 @@ from pennant.functions import columns as C
 from pennant.operators import standings, weeks
 from pennant.operators.skew import salted_join
 from pennant.streaming import changelog
-
-
-def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(path)
-
-
-def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+from pennant.streaming.source import read_source, start_query
 
 
 # Live team-week points --------------------------------------------------------------------
@@ -68,7 +55,7 @@ def start_live_team_week_points(
     The running sums live in the streaming state store (one entry per team-week); each
     micro-batch logs the groups it changed.
     """
-    rows = _source(spark, source, schemas.PLAYER_SCORE, max_files)
+    rows = read_source(spark, source, schemas.PLAYER_SCORE, max_files)
     active = rows.where(
         (F.col("agg_type") == config.DAILY) & C.is_active_slot(F.col("lineup_slot_id"))
     ).select("league_id", "matchup_id", "team_id", "points")
@@ -81,7 +68,7 @@ def start_live_team_week_points(
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, log, batch_id)
 
-    return _start(sums, handle, checkpoint, "update", available_now)
+    return start_query(sums, handle, checkpoint, "update", available_now)
 
 
 def live_team_week_points(spark: SparkSession, output: str) -> DataFrame:
@@ -114,7 +101,7 @@ def start_current_week(
     """Keep the distinct scoring days of every league-week in streaming state; each batch
     logs the new day counts of the league-weeks it changed. A day set holds at most the days
     of one week, so the state is bounded by the number of league-weeks."""
-    rows = _source(spark, source, schemas.TEAM_SCORE, max_files).select("league_id", "matchup_id", "scoring_period_id")
+    rows = read_source(spark, source, schemas.TEAM_SCORE, max_files).select("league_id", "matchup_id", "scoring_period_id")
     days = weeks.with_week(rows, matchup).groupBy("league_id", "week_num").agg(
         F.collect_set("scoring_period_id").alias("_days")
     )
@@ -124,7 +111,7 @@ def start_current_week(
     def handle(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, log, batch_id)
 
-    return _start(counts, handle, checkpoint, "update", available_now)
+    return start_query(counts, handle, checkpoint, "update", available_now)
 
 
 def current_week(spark: SparkSession, output: str, min_days: int = config.MIN_DAYS) -> DataFrame:
@@ -177,7 +164,7 @@ def start_luck_standings(
     its own. Its cost follows the weeks that still get rows, not the length of the season. A
     replayed batch rewrites the same rows and results. Rows of unscheduled games are left out.
     """
-    rows = _source(spark, source, schemas.TEAM_SCORE, max_files)
+    rows = read_source(spark, source, schemas.TEAM_SCORE, max_files)
     weekly = rows.where(F.col("agg_type") == config.WEEKLY).select(
         "league_id", "matchup_id", "team_id", "agg_type", "points"
     )
@@ -195,7 +182,7 @@ def start_luck_standings(
         outcomes = standings.season_outcomes(scope.drop("week_num", "batch_id"), matchup, team)
         changelog.write_batch(standings.week_results(outcomes), results, batch_id)
 
-    return _start(weekly, handle, checkpoint, "append", available_now)
+    return start_query(weekly, handle, checkpoint, "append", available_now)
 
 
 def luck_standings(spark: SparkSession, output: str) -> DataFrame:
