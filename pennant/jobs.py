@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pennant import config
 from pennant.functions import columns as C
-from pennant.operators import boxscore, corrections, filters, forecast, history, joins, lineups, market, players, playoffs
+from pennant.operators import advice, boxscore, corrections, filters, forecast, history, joins, lineups, market, players, playoffs
 from pennant.operators import quality, ratings, rosters, standings, subscribers, trades, weeks
 from pennant.plans import render, report
 from pennant.plans.bundle import bundle_rows, season_chart, weekly_data
@@ -697,6 +697,12 @@ def optimal_lineup_gap(spark: SparkSession, tables_dir: str, league_ids: Leagues
     return lineups.optimal_lineup_gap(t.player_score, t.matchup, t.lineup_slot, t.eligibility)
 
 
+def lineup_advice(spark: SparkSession, tables_dir: str, league_ids: Leagues = None) -> DataFrame:
+    """Whom each team should start in the coming week, and what earlier advice was worth."""
+    t = _tables(spark, tables_dir, league_ids)
+    return advice.lineup_advice(t.player_score, t.matchup, t.lineup_slot, t.eligibility, _report_weeks(t))
+
+
 def player_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of leagues that roster and start each player, week by week."""
     t = _tables(spark, tables_dir)
