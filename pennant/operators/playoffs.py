@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant.functions import columns as C
-from pennant.operators.ranking import ordinal_desc
+from pennant import config
 from pennant.operators.skew import salted_join
 from pennant.operators.standings import standings_order
 from pennant.operators.weeks import games
 from pennant.session import materialize
 
 RUNS = 8192  # a simulated chance is then off by more than 0.03 once in many millions of teams
+BLOCK = 2048  # runs in one array
+PART = ["league_id", "bucket", "block"]
 
 
 def race_settings(league: DataFrame, current_week: DataFrame) -> DataFrame:
@@ -55,12 +60,15 @@ def playoff_odds(picture: DataFrame, scores: DataFrame, matchup: DataFrame, sett
 
     In each game both sides draw one of their own weekly scores so far (`scores`: league_id,
     team_id, week_num, points); the higher one wins. Draws are hashes of the game and the run, so a
-    repeated task draws the same. Places are counted per run, and no task holds a whole league.
+    repeated task draws the same. A team's wins are kept in arrays of up to `BLOCK` runs. Teams are
+    compared by bucket of ids, so no task holds all teams of a large league.
     """
     picture = materialize(picture.select("league_id", "team_id", "wins"))
+    sizes = picture.groupBy("league_id").agg(F.count(F.lit(1)).alias("_teams"))
+    bucket = F.when(F.col("_teams") > config.ORDINAL_BUCKET, F.floor(F.col("team_id") / config.ORDINAL_BUCKET)).otherwise(0)
     limits = settings.select("league_id", "current_week", "playoff_teams", "regular_season_weeks")
     past = salted_join(scores.dropna(subset=["points"]), limits, ["league_id"], salt_by=["team_id"]).where("week_num <= current_week")
-    drawn_from = past.groupBy("league_id", "team_id").agg(F.sort_array(F.collect_list("points")).alias("points"))
+    drawn_from = past.groupBy("league_id", "team_id").agg(F.sort_array(F.collect_list((F.col("points") * 100).cast("long"))).alias("points"))
 
     left = salted_join(games(matchup).distinct(), limits, ["league_id"], salt_by=["matchup_id"]).where(
         "week_num > current_week AND week_num <= regular_season_weeks AND home_team_id != away_team_id"
@@ -69,25 +77,82 @@ def playoff_odds(picture: DataFrame, scores: DataFrame, matchup: DataFrame, sett
         own = drawn_from.select("league_id", F.col("team_id").alias(f"{side}_team_id"), F.col("points").alias(side))
         left = left.join(own, ["league_id", f"{side}_team_id"], "left")
     left = materialize(left.select("league_id", "matchup_id", "home_team_id", "away_team_id", "home", "away"))
-    sides = F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
-    games_left = left.select("league_id", sides).groupBy("league_id", "team_id").agg(F.count(F.lit(1)).alias("games_left"))
 
-    every_run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
+    def seen_by(team: str, own: str, other: str) -> F.Column:
+        draws = [F.struct(F.xxhash64("league_id", "matchup_id", F.lit(side)).alias("seed"), F.col(side).alias("points")) for side in (own, other)]
+        return F.struct(F.col(team).alias("team_id"), F.struct(draws[0].alias("own"), draws[1].alias("other")).alias("game"))
+
+    both = F.explode(F.array(seen_by("home_team_id", "home", "away"), seen_by("away_team_id", "away", "home"))).alias("_side")
+    games_left = left.select("league_id", both).groupBy("league_id", "_side.team_id").agg(F.collect_list("_side.game").alias("games"))
+    teams = salted_join(picture, sizes, ["league_id"], salt_by=["team_id"]).join(games_left, ["league_id", "team_id"], "left")
+    teams = materialize(teams.select("league_id", "team_id", "wins", F.coalesce("games", F.array()).alias("games"), bucket.alias("bucket")))
+
+    blocks = teams.select("*", F.explode(F.sequence(F.lit(0), F.lit(runs - 1), F.lit(BLOCK))).alias("block"))
+    blocks = blocks.withColumn("size", F.least(F.lit(BLOCK), F.lit(runs) - F.col("block"))).repartition("league_id", "team_id", "block")
+    ends = materialize(blocks.mapInPandas(_play, "league_id long, bucket long, block int, team_id long, totals array<int>"))
+
+    counts = ends.groupBy(*PART).applyInPandas(_count_totals, "league_id long, bucket long, block int, total int, teams array<int>")
+    counts = salted_join(counts, limits.select("league_id", "playoff_teams"), ["league_id"], salt_by=["bucket", "block"])
+    cuts = counts.groupBy("league_id", "block").applyInPandas(_cut, "league_id long, bucket long, block int, cut array<int>, room array<long>")
+    reached = ends.groupBy(*PART).cogroup(cuts.groupBy(*PART)).applyInPandas(_count_reached, "league_id long, team_id long, reached long")
+    odds = reached.groupBy("league_id", "team_id").agg((F.sum("reached") / runs).alias("playoff_odds"))
+    return teams.join(odds, ["league_id", "team_id"]).select(
+        "league_id", "team_id", "wins", F.size("games").cast("bigint").alias("games_left"), "playoff_odds"
+    )
 
-    def draw(side: str, seed: int) -> F.Column:
-        place = F.pmod(F.xxhash64("league_id", "matchup_id", "run", F.lit(seed)), F.size(side)).cast("int")
-        return F.get(F.col(side), place)
 
-    won, lost, _ = C.compare_flags(draw("home", 1), draw("away", 2))
-    played = left.dropna().select("*", every_run).select(
-        "league_id", "run", F.when(won == 1, F.col("home_team_id")).when(lost == 1, F.col("away_team_id")).alias("team_id")
-    )
-    gained = played.dropna().groupBy("league_id", "team_id", "run").agg(F.count(F.lit(1)).alias("gained"))
-    ends = picture.select("*", every_run).join(gained, ["league_id", "team_id", "run"], "left")
-    ends = materialize(ends.select("league_id", "team_id", "run", (F.col("wins") + F.coalesce("gained", F.lit(0))).alias("total")))
-    final = ordinal_desc(ends, ["league_id", "run"], "total", "team_id", "place")
-    places = salted_join(final, limits.select("league_id", "playoff_teams"), ["league_id"], salt_by=["run"])
-    odds = places.groupBy("league_id", "team_id").agg((F.count_if(F.col("place") <= F.col("playoff_teams")) / runs).alias("playoff_odds"))
-    return picture.join(games_left, ["league_id", "team_id"], "left").join(odds, ["league_id", "team_id"]).select(
-        "league_id", "team_id", "wins", F.coalesce("games_left", F.lit(0)).cast("bigint").alias("games_left"), "playoff_odds"
-    )
+def _draw(side: dict, run: np.ndarray) -> np.ndarray:
+    """One of a side's scores for each run, picked by a hash (splitmix64) of the side's seed and the run."""
+    x = np.uint64(side["seed"] % 2**64) + run * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    points = np.asarray(side["points"])
+    return points[(x ^ (x >> np.uint64(31))) % np.uint64(len(points))]
+
+
+def _play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each team's wins at the end of every run of a block."""
+    for blocks in batches:
+        totals = []
+        for wins, games_left, block, size in zip(blocks["wins"], blocks["games"], blocks["block"], blocks["size"]):
+            run = np.arange(block + 1, block + size + 1, dtype=np.uint64)
+            total = np.full(size, wins)
+            for game in games_left:
+                if game["own"]["points"] is not None and game["other"]["points"] is not None:
+                    total += _draw(game["own"], run) > _draw(game["other"], run)
+            totals.append(total)
+        yield blocks[[*PART, "team_id"]].assign(totals=totals)
+
+
+def _count_totals(ends: pd.DataFrame) -> pd.DataFrame:
+    """How many teams of a bucket end each run with each total."""
+    totals = np.stack(ends["totals"])
+    rows = [(*ends.loc[0, PART], total, (totals == total).sum(axis=0)) for total in np.unique(totals)]
+    return pd.DataFrame(rows, columns=[*PART, "total", "teams"])
+
+
+def _cut(counts: pd.DataFrame) -> pd.DataFrame:
+    """For each run the total of the last team to get in, and how many teams with that total each
+    bucket may still place once all higher totals and lower buckets have theirs."""
+    totals, level = np.unique(-counts["total"], return_inverse=True)  # most wins first
+    buckets, bucket = np.unique(counts["bucket"], return_inverse=True)
+    teams = np.stack(counts["teams"])
+    here = np.zeros((len(totals), len(buckets), teams.shape[1]), np.int64)
+    here[level, bucket] = teams
+    places = max(counts.loc[0, "playoff_teams"], 0)
+    ahead = here.sum(axis=1).cumsum(axis=0) - here.sum(axis=1)
+    last = np.maximum((ahead < places).sum(axis=0) - 1, 0)
+    run = np.arange(len(last))
+    tied = here[last, :, run].T
+    room = places - ahead[last, run] - (tied.cumsum(axis=0) - tied)
+    league, block = counts.loc[0, ["league_id", "block"]]
+    return pd.DataFrame({"league_id": league, "bucket": buckets, "block": block, "cut": [-totals[last]] * len(buckets), "room": list(room)})
+
+
+def _count_reached(ends: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+    """In how many runs each team of a bucket gets in; of equal totals the lower ids come first."""
+    ends = ends.sort_values("team_id")
+    totals, cut = np.stack(ends["totals"]), cuts.loc[0, "cut"]
+    tied = totals == cut
+    reached = (totals > cut) | (tied & (tied.cumsum(axis=0) <= cuts.loc[0, "room"]))
+    return pd.DataFrame({"league_id": ends["league_id"], "team_id": ends["team_id"], "reached": reached.sum(axis=1)})
