@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pennant import config
 from pennant.functions import columns as C
 from pennant.operators.ranking import ordinal_desc, rank_ascending
-from pennant.operators.skew import salted_join
+from pennant.operators.skew import SALT_BUCKETS, salted_join
 from pennant.operators.weeks import games
 from pennant.session import materialize
 
@@ -283,15 +283,17 @@ def expected_wins(outcomes: DataFrame) -> DataFrame:
     """Season record of each team against every other score of its league's weeks, the wins it
     would expect against an average opponent, and its actual wins (ties count half).
 
-    Scores are counted per distinct value, so no score is paired with all others. Rows with NULL
-    points are left out.
+    Scores are counted per distinct value, so no score is paired with all others. The rows of a common
+    score are spread over copies of its counts. Rows with NULL points are left out.
     """
-    rows = outcomes.where(F.col("points").isNotNull()).select("league_id", "team_id", "week_num", "points", "wins", "ties")
-    counts = rows.groupBy("league_id", "week_num", "points").agg(F.count(F.lit(1)).alias("_same"))
+    salt = F.pmod(F.xxhash64("team_id"), F.lit(SALT_BUCKETS)).cast("int").alias("_salt")
+    rows = outcomes.where(F.col("points").isNotNull()).select("league_id", "team_id", "week_num", "points", "wins", "ties", salt)
+    counts = rows.groupBy("league_id", "week_num", "points").agg(F.count(F.lit(1)).alias("_same"), F.collect_set("_salt").alias("_salts"))
     week = Window.partitionBy("league_id", "week_num")
     lower = F.sum("_same").over(week.orderBy("points").rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.select("*", F.coalesce(lower, F.lit(0)).alias("_lower"), F.sum("_same").over(week).alias("_all"))
-    placed = salted_join(rows, counts, ["league_id", "week_num", "points"], salt_by=["team_id"])
+    copies = counts.select("*", F.explode("_salts").alias("_salt")).drop("_salts")
+    placed = rows.join(copies, ["league_id", "week_num", "points", "_salt"])
     tied, others = F.col("_same") - 1, F.col("_all") - 1
     expected = F.when(others > 0, (F.col("_lower") + tied / 2) / others).otherwise(0.0)
     return placed.groupBy("league_id", "team_id").agg(
