@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennant import config
+from pennant.operators.ranking import ordinal_desc
 from pennant.operators.skew import salted_join
 from pennant.operators.standings import standings_order
 from pennant.operators.weeks import games
@@ -17,6 +17,7 @@ from pennant.session import materialize
 
 RUNS = 8192  # a simulated chance is then off by more than 0.03 once in many millions of teams
 BLOCK = 2048  # runs in one array
+BUCKET = 512  # teams simulated together
 PART = ["league_id", "bucket", "block"]
 
 
@@ -59,13 +60,14 @@ def playoff_odds(picture: DataFrame, scores: DataFrame, matchup: DataFrame, sett
     """Chance of each team to reach the playoffs, from `runs` simulations of its remaining games.
 
     In each game both sides draw one of their own weekly scores so far (`scores`: league_id,
-    team_id, week_num, points); the higher one wins. Draws are hashes of the game and the run, so a
-    repeated task draws the same. A team's wins are kept in arrays of up to `BLOCK` runs. Teams are
-    compared by bucket of ids, so no task holds all teams of a large league.
+    team_id, week_num, points); the higher one wins. Draws are hashes of the game and the run, so
+    they can be repeated: a bucket of up to `BUCKET` teams plays once to count its totals and once more
+    to see who gets in, and only counts pass between buckets. A task holds one bucket and `BLOCK` runs at a
+    time, whatever the number of teams.
     """
     picture = materialize(picture.select("league_id", "team_id", "wins"))
-    sizes = picture.groupBy("league_id").agg(F.count(F.lit(1)).alias("_teams"))
-    bucket = F.when(F.col("_teams") > config.ORDINAL_BUCKET, F.floor(F.col("team_id") / config.ORDINAL_BUCKET)).otherwise(0)
+    by_id = ordinal_desc(picture.withColumn("_all", F.lit(0)), ["league_id"], "_all", "team_id", "_place")
+    bucket = F.floor((F.col("_place") - 1) / BUCKET).alias("bucket")
     limits = settings.select("league_id", "current_week", "playoff_teams", "regular_season_weeks")
     past = salted_join(scores.dropna(subset=["points"]), limits, ["league_id"], salt_by=["team_id"]).where("week_num <= current_week")
     drawn_from = past.groupBy("league_id", "team_id").agg(F.sort_array(F.collect_list((F.col("points") * 100).cast("long"))).alias("points"))
@@ -84,20 +86,22 @@ def playoff_odds(picture: DataFrame, scores: DataFrame, matchup: DataFrame, sett
 
     both = F.explode(F.array(seen_by("home_team_id", "home", "away"), seen_by("away_team_id", "away", "home"))).alias("_side")
     games_left = left.select("league_id", both).groupBy("league_id", "_side.team_id").agg(F.collect_list("_side.game").alias("games"))
-    teams = salted_join(picture, sizes, ["league_id"], salt_by=["team_id"]).join(games_left, ["league_id", "team_id"], "left")
-    teams = materialize(teams.select("league_id", "team_id", "wins", F.coalesce("games", F.array()).alias("games"), bucket.alias("bucket")))
+    teams = by_id.select("league_id", "team_id", "wins", bucket).join(games_left, ["league_id", "team_id"], "left")
+    teams = materialize(teams.withColumn("games", F.coalesce("games", F.array())))
 
-    blocks = teams.select("*", F.explode(F.sequence(F.lit(0), F.lit(runs - 1), F.lit(BLOCK))).alias("block"))
-    blocks = blocks.withColumn("size", F.least(F.lit(BLOCK), F.lit(runs) - F.col("block"))).repartition("league_id", "team_id", "block")
-    ends = materialize(blocks.mapInPandas(_play, "league_id long, bucket long, block int, team_id long, totals array<int>"))
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_count_totals(ends) for ends in _play(rows, runs)])
 
-    counts = ends.groupBy(*PART).applyInPandas(_count_totals, "league_id long, bucket long, block int, total int, teams array<int>")
+    def odds(rows: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+        rows, of_block = rows.sort_values("team_id"), dict(iter(cuts.groupby("block")))
+        reached = sum(_count_reached(ends, of_block[ends.loc[0, "block"]].reset_index(drop=True))["reached"].to_numpy() for ends in _play(rows, runs))
+        return rows[["league_id", "team_id", "wins"]].assign(games_left=rows["games"].map(len), playoff_odds=reached / runs)
+
+    counts = teams.groupBy("league_id", "bucket").applyInPandas(count, "league_id long, bucket long, block int, total int, teams array<int>")
     counts = salted_join(counts, limits.select("league_id", "playoff_teams"), ["league_id"], salt_by=["bucket", "block"])
     cuts = counts.groupBy("league_id", "block").applyInPandas(_cut, "league_id long, bucket long, block int, cut array<int>, room array<long>")
-    reached = ends.groupBy(*PART).cogroup(cuts.groupBy(*PART)).applyInPandas(_count_reached, "league_id long, team_id long, reached long")
-    odds = reached.groupBy("league_id", "team_id").agg((F.sum("reached") / runs).alias("playoff_odds"))
-    return teams.join(odds, ["league_id", "team_id"]).select(
-        "league_id", "team_id", "wins", F.size("games").cast("bigint").alias("games_left"), "playoff_odds"
+    return teams.groupBy("league_id", "bucket").cogroup(cuts.groupBy("league_id", "bucket")).applyInPandas(
+        odds, "league_id long, team_id long, wins long, games_left long, playoff_odds double"
     )
 
 
@@ -110,18 +114,18 @@ def _draw(side: dict, run: np.ndarray) -> np.ndarray:
     return points[(x ^ (x >> np.uint64(31))) % np.uint64(len(points))]
 
 
-def _play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each team's wins at the end of every run of a block."""
-    for blocks in batches:
+def _play(teams: pd.DataFrame, runs: int) -> Iterator[pd.DataFrame]:
+    """The wins of a bucket's teams at the end of every run, block by block."""
+    for block in range(0, runs, BLOCK):
+        run = np.arange(block + 1, min(block + BLOCK, runs) + 1, dtype=np.uint64)
         totals = []
-        for wins, games_left, block, size in zip(blocks["wins"], blocks["games"], blocks["block"], blocks["size"]):
-            run = np.arange(block + 1, block + size + 1, dtype=np.uint64)
-            total = np.full(size, wins)
+        for wins, games_left in zip(teams["wins"], teams["games"]):
+            total = np.full(len(run), wins, np.int32)
             for game in games_left:
                 if game["own"]["points"] is not None and game["other"]["points"] is not None:
                     total += _draw(game["own"], run) > _draw(game["other"], run)
             totals.append(total)
-        yield blocks[[*PART, "team_id"]].assign(totals=totals)
+        yield teams[["league_id", "bucket", "team_id"]].assign(block=block, totals=totals).reset_index(drop=True)
 
 
 def _count_totals(ends: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pennant import jobs
+from pennant.operators import playoffs
 from pennant.operators.lineups import best_lineup
 from pennant.sources.versions import latest_version
 from tests.builders import LOADED, daily_player, daily_team, pts, teams, weekly, write_tables
@@ -94,6 +95,12 @@ def test_odds_add_up_to_the_playoff_places(spark, medium_dir):
     assert odds and all(abs(total[x] - min(max(places[x], 0), size[x])) < 1e-6 for x in size)
 
 
+def test_odds_do_not_depend_on_how_many_teams_a_task_holds(spark, medium_dir, monkeypatch):
+    together = jobs.playoff_odds(spark, medium_dir, runs=500).collect()
+    monkeypatch.setattr(playoffs, "BUCKET", 3)
+    assert sorted(jobs.playoff_odds(spark, medium_dir, runs=500).collect()) == sorted(together)
+
+
 def test_forecast_beats_the_league_mean_and_ignores_later_weeks(spark, medium_dir, scratch):
     rows = {(r.league_id, r.team_id, r.week_num): r for r in jobs.score_forecast(spark, medium_dir).collect()}
     weeks = spark.read.parquet(f"{medium_dir}/matchup.parquet")
