@@ -12,7 +12,7 @@ from pennant.operators.skew import salted_join
 from pennant.operators.weeks import games
 from pennant.session import materialize
 
-BLOCK_TEAMS = 1000
+BLOCK_TEAMS = 50_000  # about 100 MB of games in a season
 CLOSE = 1e-10  # largest change of a logarithm of strength at which a league is settled
 ROUNDS = 1000
 
@@ -32,6 +32,22 @@ def played_games(team_score: DataFrame, matchup: DataFrame, current_week: DataFr
     return rows.select("league_id", F.explode(F.array(home, away)).alias("g")).select("league_id", "g.*")
 
 
+def _solve(diagonal: np.ndarray, a: np.ndarray, b: np.ndarray, slope: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """Solve, to four digits, the equations that have `diagonal` and, for each pair (a, b), -`slope`: by conjugate
+    gradients, so that memory and time grow with the pairs and not with the square of the teams."""
+    found, left = np.zeros(len(diagonal)), missing
+    way = left / diagonal
+    size = first = left @ way
+    while size > first * 1e-8:
+        change = diagonal * way - np.bincount(a, slope * way[b], len(way))
+        length = size / (way @ change)
+        found, left = found + length * way, left - length * change
+        scaled = left / diagonal
+        size, before = left @ scaled, size
+        way = scaled + size / before * way
+    return found
+
+
 def fit_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Strengths of a block's teams, given those of all opponents outside it.
 
@@ -49,9 +65,8 @@ def fit_block(rows: pd.DataFrame) -> pd.DataFrame:
         imagined = 1 / (1 + np.exp(-logs))
         missing = wins - np.bincount(a, count * chance, len(teams)) - 2 * imagined
         slope = count * chance * (1 - chance)
-        table = np.diag(np.bincount(a, slope, len(teams)) + 2 * imagined * (1 - imagined))
-        np.subtract.at(table, (a[inside], b[inside]), slope[inside])
-        step = np.linalg.solve(table, missing)
+        diagonal = np.bincount(a, slope, len(teams)) + 2 * imagined * (1 - imagined)
+        step = _solve(diagonal, a[inside], b[inside], slope[inside], missing)
         logs += step * min(1, 1 / np.abs(step).max()) if np.abs(step).max() else 0
         if np.abs(step).max() < CLOSE / 10:
             break

@@ -1,10 +1,13 @@
 """Team ratings against the conditions that define them, on small made-up leagues."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from pennant.operators.ratings import team_ratings
+from pennant.operators.ratings import fit_block, team_ratings
 
 
 @pytest.mark.parametrize("block_teams", [1000, 3])
@@ -28,5 +31,21 @@ def test_chances_add_up_to_wins(spark, block_teams):
         assert r["opponent_strength"] == pytest.approx(sum(others) / len(own))
 
 
+def test_memory_grows_with_the_games_of_a_league():
+    """3,000 teams in 10 weeks: a table of all pairs of teams would take 72 MB."""
+    draws, teams = np.random.default_rng(1), 3000
+    a, b = np.concatenate([draws.permutation(teams).reshape(2, -1) for _ in range(10)], axis=1)
+    won = draws.choice([0.0, 0.5, 1.0], len(a))
+    sides = [pd.DataFrame({"team_id": x, "opponent_id": y, "won": w}) for x, y, w in ((a, b, won), (b, a, 1 - won))]
+    rows = pd.concat(sides, ignore_index=True).assign(league_id=1, games=1, opponent_log=0.0)
+    tracemalloc.start()
+    logs = fit_block(rows)["log"].to_numpy()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    chances = np.bincount(rows["team_id"], 1 / (1 + np.exp(logs[rows["opponent_id"]] - logs[rows["team_id"]])))
+    assert np.allclose(chances + 2 / (1 + np.exp(-logs)), np.bincount(rows["team_id"], rows["won"]) + 1, atol=1e-9)
+
+
 def test_no_games(spark):
     assert team_ratings(spark.createDataFrame([], "league_id long, team_id long, opponent_id long, won double")).count() == 0
