@@ -12,11 +12,17 @@ from pennant.sources.tables import read_table
 from pennant.sources.versions import latest_version, new_version
 
 ARRIVED = "arrived"  # the report of a snapshot, written last
+TASK_ROWS = 500_000  # rows compared in one task, on average
 
 
 def _row_counts(table: DataFrame, name: str) -> DataFrame:
-    """One row: table_name, num_rows and num_distinct_rows, NULLs counting as equal."""
-    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row: table_name, num_rows and num_distinct_rows, NULLs counting as equal.
+
+    Rows hardly repeat, so they are dealt out before they are grouped, to as many tasks as the table needs:
+    grouping them where they are read would hold all rows of a file's part in memory for nothing.
+    """
+    dealt = table.repartition(table.count() // TASK_ROWS + 2, *table.columns)
+    rows = dealt.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("num_rows"),

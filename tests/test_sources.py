@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pennant import jobs, schemas
-from pennant.sources import jdbc
+from pennant.sources import jdbc, snapshot
 from pennant.sources.snapshot import snapshot_folder
 from pennant.sources.stored_queries import run_named_query, stored_names
 from pennant.sources.versions import latest_version
@@ -90,6 +90,15 @@ def test_snapshot_replaces_the_copy_and_feeds_the_analyses(spark, odd_dir, scrat
     assert sorted(spark_rows(jobs.luck_standings(spark, copy)), key=repr) == sorted(spark_rows(jobs.luck_standings(spark, odd_dir)), key=repr)
 
 
+def test_larger_tables_are_counted_by_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(snapshot, "TASK_ROWS", 1000, raising=False)
+    table = read_table(spark, small_dir, "matchup_scoring_period_player")
+    counts = snapshot._row_counts(table, "scores")
+    first = counts._jdf.queryExecution().sparkPlan().toString().split("hashpartitioning(")[1].split("), ")[0]
+    assert int(first.rsplit(", ", 1)[1]) > table.count() / 1000
+    assert spark_rows(counts) == [("scores", table.count(), table.distinct().count())]
+
+
 def test_empty_and_upper_case_tables_are_copied(spark, scratch):
     write_tables(spark, f"{scratch}/in", player=[(1, None, "A"), (1, None, "A")])
     teams = spark.createDataFrame([(7, "x")], "TEAM_ID long, TEAM_NAME string")
