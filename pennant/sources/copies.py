@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ from pennant.sources.tables import read_table
 from pennant.sources.versions import new_version
 
 KEY_PARTS = 8
+TASK_ROWS = 1_000_000  # rows compared in one task, on average
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 CHANGES_SCHEMA = "table_name string, league_id long, rows_added long, rows_removed long"
 
 
@@ -25,28 +29,50 @@ def part_of(table: DataFrame) -> Column:
     return F.lpad(F.pmod(F.xxhash64(table.columns[0]), F.lit(KEY_PARTS)).cast("string"), 2, "0")
 
 
+def _whole_row(table: DataFrame) -> list[Column]:
+    """What to hash of a row: its values and, as hashes skip NULLs, which of them are NULL."""
+    return [F.col(c) for c in table.columns] + [F.isnull(c) for c in table.columns]
+
+
 def _contents(table: DataFrame, name: str, part: Column) -> DataFrame:
     """Rows of each part, and two sums of hashes that hardly any other rows share."""
 
     def total(*seed: Column) -> Column:
-        return F.sum(F.xxhash64(*seed, *table.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+        return F.sum(F.xxhash64(*seed, *_whole_row(table)).cast("decimal(38,0)")).cast("decimal(38,0)")
 
     sums = table.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("num_rows"), total().alias("hash_a"), total(F.lit(1)).alias("hash_b"))
     return sums.select(F.lit(name).alias("table_name"), "*")
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int = 64) -> Iterator[None]:
+    """Let each task write up to `most` parts side by side. With one file open at a time, Spark would first
+    sort all rows by part, which takes far more memory and disk than the files."""
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def row_changes(new: DataFrame, old: DataFrame | None, name: str) -> DataFrame:
     """Rows that `new` and `old` don't share, counted by league (NULL for tables without leagues). Whole rows
     are compared, NULLs as equal; of repeated rows only the surplus counts. `old` is None
-    if nothing was stored."""
-    columns = new.columns
-    league = F.col("league_id") if "league_id" in columns else F.lit(None).cast("long")
+    if nothing was stored.
+
+    Two hashes of 96 bits together stand for a row, so that little is shuffled. Most rows occur once on each
+    side; so they are dealt out first, as grouping them where they are read would only fill memory.
+    """
+    league = F.col("league_id") if "league_id" in new.columns else F.lit(None).cast("long")
     key = [F.lit(name).alias("table_name"), league.alias("league_id")]
     if old is None:
         return new.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_added"), F.lit(0).cast("long").alias("rows_removed"))
-    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-    surplus = signed.groupBy(*columns).agg(F.sum("_sign").alias("_n")).where("_n != 0")
-    return surplus.groupBy(*key).agg(
+    row = [F.xxhash64(*_whole_row(new)).alias("_a"), F.hash(*_whole_row(new)).alias("_b")]
+    signed = new.select(*key, *row, F.lit(1).alias("_sign")).unionAll(old.select(*key, *row, F.lit(-1).alias("_sign")))
+    signed = signed.repartition(signed.count() // TASK_ROWS + 2, "_a")
+    surplus = signed.groupBy("table_name", "league_id", "_a", "_b").agg(F.sum("_sign").alias("_n")).where("_n != 0")
+    return surplus.groupBy("table_name", "league_id").agg(
         F.sum(F.greatest("_n", F.lit(0))).alias("rows_added"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("rows_removed")
     )
 
@@ -76,7 +102,9 @@ def refresh_copy(spark: SparkSession, source: str, target: str) -> DataFrame:
         kept += [tuple(r) for p, r in old.items() if p not in changed]
         written = sorted(p for p in changed if p in found)
         if written:
-            table.withColumn("part", part).where(F.col("part").isin(written)).write.partitionBy("part").parquet(f"{folder}/{name}.parquet")
+            rows = table.withColumn("part", part).where(F.col("part").isin(written))
+            with open_files(spark):
+                rows.write.partitionBy("part").parquet(f"{folder}/{name}.parquet")
         if changed:
             # What was written counts, not what the source had a moment before.
             new = read_parts(spark, target, name, declared, [{"folder": version, "part": p} for p in written])

@@ -43,6 +43,24 @@ def test_copy_follows_its_source(spark, scratch):
     assert refresh(old) == {(scores, 1, 1, 1), (scores, 2, 1, 0), (scores, 4, 0, 1)}
 
 
+def test_values_that_change_places_with_a_null_are_changes(spark, scratch):
+    """Day 5 without a slot becomes slot 5 without a day."""
+    at = datetime.datetime(2026, 4, 1)
+    old = write_tables(spark, os.path.join(scratch, "old"), player_score=[(1, 1, 1, 1, 5, None, "daily", None, at)])
+    new = write_tables(spark, os.path.join(scratch, "new"), player_score=[(1, 1, 1, 1, None, 5, "daily", None, at)])
+    copies.refresh_copy(spark, old, f"{scratch}/copy")
+    found = [tuple(r) for r in copies.refresh_copy(spark, new, f"{scratch}/copy").collect()]
+    assert found == [("matchup_scoring_period_player", 1, 1, 1)]
+
+
+def test_rows_are_compared_without_moving_them_whole(spark, small_dir):
+    table = read_table(spark, small_dir, "matchup_scoring_period_team")
+    changes = copies.row_changes(table, table.where("points > 0"), "scores")
+    plan = changes._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in plan if "Aggregate" in step and "loaded_at" in step]
+    assert sum(r.rows_added for r in changes.collect()) == table.where("points > 0 IS NOT TRUE").count()
+
+
 def test_connection_settings_reach_every_read(spark, monkeypatch):
     given, table = [], {}
     monkeypatch.setattr(DataFrameReader, "options", lambda self, **o: given.append(o) or self)
