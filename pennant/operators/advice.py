@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from pennant import config
 from pennant.operators.filters import grain_filter
 from pennant.operators.forecast import FIRST_WEEK
-from pennant.operators.lineups import best_seats, lineup_rules
+from pennant.operators.lineups import best_seats, lineup_rules, one_by_one
 from pennant.operators.skew import salted_join
 from pennant.operators.weeks import with_week
 
@@ -17,7 +18,6 @@ from pennant.operators.weeks import with_week
 PRIOR_WEEKS = 3.0
 
 
-@F.udf(T.ArrayType(T.IntegerType()), useArrow=True)
 def _advised_slots(players, places):
     seats = best_seats([(p["predicted"], p["slots"] or []) for p in players], {p["slot"]: p["num"] for p in places or []})
     slot_of = {i: slot for slot, seated in seats.items() for i in seated}
@@ -88,8 +88,9 @@ def lineup_advice(
     rosters = wanted.join(slots, ["league_id", "player_id"], "left").groupBy("league_id", "week_num", "team_id").agg(
         F.sort_array(F.collect_list(player)).alias("players")
     )
+    slots_of = F.arrow_udf(one_by_one(_advised_slots, pa.list_(pa.int32())), T.ArrayType(T.IntegerType()))
     advised = salted_join(rosters, places, ["league_id"], "left", salt_by=["team_id", "week_num"]).withColumn(
-        "_slots", _advised_slots("players", "places")
+        "_slots", slots_of("players", "places")
     )
     each = advised.select("league_id", "week_num", "team_id", F.explode(F.arrays_zip("players", "_slots")).alias("_p"))
     return each.select(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +50,16 @@ def best_lineup(players: list[tuple[int, list[int]]], places: dict[int, int]) ->
     return sum(players[i][0] for own in best_seats(players, places).values() for i in own)
 
 
-@F.udf(T.LongType(), useArrow=True)
+def one_by_one(function: Callable[[list[dict], list[dict] | None], Any], result: pa.DataType) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """`function` of a team's players and its league's places, for whole columns of both. A batch may hold
+    thousands of teams, so only one team at a time is turned into Python objects."""
+
+    def run(players: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([function(own.as_py(), league.as_py()) for own, league in zip(players, places)], result)
+
+    return run
+
+
 def _best_cents(players, places):
     return best_lineup([(p["cents"], p["slots"]) for p in players], {p["slot"]: p["num"] for p in places or []})
 
@@ -80,7 +93,7 @@ def optimal_lineup_gap(player_score: DataFrame, matchup: DataFrame, lineup_slot:
         F.collect_list(candidate).alias("players"), F.sum("actual").alias("actual")
     )
     ideal = salted_join(days, places, ["league_id"], "left", salt_by=["team_id", "scoring_period_id"]).withColumn(
-        "ideal", _best_cents("players", "places")
+        "ideal", F.arrow_udf(one_by_one(_best_cents, pa.int64()), T.LongType())("players", "places")
     )
     sums = ideal.groupBy("league_id", "team_id", "week_num").agg(
         (F.sum("ideal").cast("decimal(22,0)") / 100).cast("decimal(22,2)").alias("ideal_points"),

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pennant import config
 from pennant.operators.filters import grain_filter
-from pennant.operators.lineups import best_lineup, best_seats, lineup_rules
+from pennant.operators.lineups import best_lineup, best_seats, lineup_rules, one_by_one
 from pennant.operators.skew import salted_join
 from pennant.operators.weeks import with_week
 
@@ -27,6 +28,7 @@ TABLE = T.StructType([
     T.StructField("costs", T.ArrayType(T.LongType())),
     T.StructField("to_beat", T.ArrayType(T.ArrayType(T.LongType()))),
 ])
+ARROW_TABLE = pa.struct({"costs": pa.list_(pa.int64()), "to_beat": pa.list_(pa.list_(pa.int64()))})
 TRADES = "league_id long, team_id long, other_team_id long, gives_player_id long, gets_player_id long, gain long, other_gain long"
 
 
@@ -69,9 +71,9 @@ def swap_table(players: list[tuple[int, list[int]]], places: dict[int, int]) ->
     return costs, to_beat
 
 
-@F.udf(TABLE, useArrow=True)
 def _swap_table(players, places):
-    return swap_table([(p["cents"], p["slots"] or []) for p in players], {p["slot"]: p["num"] for p in places or []})
+    costs, to_beat = swap_table([(p["cents"], p["slots"] or []) for p in players], {p["slot"]: p["num"] for p in places or []})
+    return {"costs": costs, "to_beat": to_beat}
 
 
 def _gains(costs: np.ndarray, to_beat: np.ndarray, cents: np.ndarray, fits: np.ndarray) -> np.ndarray:
@@ -137,7 +139,7 @@ def trade_suggestions(player_score: DataFrame, matchup: DataFrame, lineup_slot:
     teams = roster.join(player_values(rows), ["league_id", "player_id"]).join(slots, ["league_id", "player_id"], "left")
     teams = teams.groupBy("league_id", "team_id").agg(F.sort_array(F.collect_list(player)).alias("players"))
     sizes = teams.groupBy("league_id").agg(F.ceil(F.count(F.lit(1)) / part_teams).alias("_parts")).join(places, "league_id", "left")
-    teams = salted_join(teams, sizes, ["league_id"], salt_by=["team_id"]).withColumn("_t", _swap_table("players", "places"))
+    teams = salted_join(teams, sizes, ["league_id"], salt_by=["team_id"]).withColumn("_t", F.arrow_udf(one_by_one(_swap_table, ARROW_TABLE), TABLE)("players", "places"))
     teams = teams.withColumn("part", F.pmod(F.xxhash64("team_id"), F.col("_parts"))).withColumn("_other", F.explode(F.expr("sequence(0, _parts - 1)")))
     dealt = teams.select("league_id", "team_id", "players", "_t.*", "part", F.least("part", "_other").alias("part_a"), F.greatest("part", "_other").alias("part_b"))
     found = dealt.groupBy("league_id", "part_a", "part_b").applyInPandas(lambda x: best_trades(x), TRADES)

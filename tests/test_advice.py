@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pennant import jobs
-from pennant.operators.lineups import best_lineup
+from pennant.operators.lineups import best_lineup, one_by_one
 from tests.builders import daily_player, daily_team, write_tables
 
 
+def test_teams_of_a_batch_are_handled_one_by_one():
+    """2,000 rosters of 26 players would take more than 20 MB as Python objects."""
+    roster = [{"player_id": 10**6 + i, "predicted": i / 7, "slots": [0, 1, 12]} for i in range(26)]
+    players, places = pa.array([roster] * 2000), pa.array([[{"slot": 0, "num": 1}]] * 2000)
+    tracemalloc.start()
+    found = one_by_one(lambda own, league: len(own) + len(league), pa.int64())(players, places)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [27] * 2000 and peak < 2e6
+
+
 def test_advice_is_legal_and_the_best_by_its_forecasts(spark, odd_dir):
     rows = jobs.lineup_advice(spark, odd_dir).collect()
     last = {r.league_id: r.week_num for r in jobs.current_week(spark, odd_dir).collect()}
